@@ -7,7 +7,6 @@ import os
 import shutil
 import sys
 import tempfile
-from collections import Counter
 import time
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -73,9 +72,9 @@ def _norm(value):
     if value is None or isinstance(value, (bool, int, str)):
         return value
     if isinstance(value, float):
-        return None if math.isnan(value) else float(f"{value:.9g}")
+        return None if math.isnan(value) else value
     if isinstance(value, Decimal):
-        return float(f"{float(value):.9g}")
+        return float(value)
     if isinstance(value, datetime):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -109,17 +108,33 @@ def _duck_value(v):
     return v
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return float(f"{value:.6g}")
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(spark_df, con, sql, ordered=False):
+    """Same rows as the SQL result (as multisets unless ``ordered``); doubles are compared
+    with a relative tolerance of 1e-9, since summation order differs between engines."""
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if ordered:
-        assert got == want
-    else:
-        diff_a = Counter(got) - Counter(want)
-        diff_b = Counter(want) - Counter(got)
-        assert not diff_a and not diff_b, (
-            f"only in spark: {list(diff_a.items())[:5]}; only in oracle: {list(diff_b.items())[:5]}")
+    if not ordered:
+        got = sorted(got, key=lambda r: repr(_coarse(r)))
+        want = sorted(want, key=lambda r: repr(_coarse(r)))
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, first: spark {bad[0][0]!r} vs oracle {bad[0][1]!r}"
 
 
 @pytest.fixture(scope="session")
