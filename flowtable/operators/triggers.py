@@ -59,35 +59,54 @@ def evicting_count_trigger(df: DataFrame, keys: list[str], order_col: str, value
                          total.alias("val_sum"))
 
 
-def _delta_firings(threshold: float, order_col: str, value_col: str, key_names: list[str]):
-    """Per-key fold over candidate rows (strict new running maxima) in order.
-
-    Candidate values rise strictly, so the next firing after anchor ``a`` is found by binary
-    search for ``a + threshold`` and then confirmed with the exact test ``v - a > t``.
-    """
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="stable")
-        vals = pdf[value_col].to_numpy(dtype="float64")
-        orders = pdf[order_col].to_numpy()
-        fired = []
-        anchor = vals[0]
-        i = 0
-        while True:
-            slack = 1e-9 * (1.0 + abs(anchor) + abs(threshold))
-            j = i + 1 + int(np.searchsorted(vals[i + 1:], anchor + threshold - slack, side="left"))
-            while j < len(vals) and not (vals[j] - anchor > threshold):
-                j += 1
-            if j >= len(vals):
-                break
-            fired.append(orders[j])
-            anchor = vals[j]
-            i = j
-        out = pd.DataFrame({order_col: np.asarray(fired, dtype="int64")})
-        for k in key_names:
-            out[k] = pdf[k].iloc[0]
-        out["firing_no"] = np.arange(1, len(fired) + 1, dtype="int64")
-        return out[[*key_names, "firing_no", order_col]]
+def _next_firing(vals: np.ndarray, start: int, anchor: float, threshold: float) -> int:
+    """Index of the first ``j >= start`` with ``vals[j] - anchor > threshold`` in a strictly
+    rising array (``len(vals)`` when none): a binary search, then the exact test."""
+    slack = 1e-9 * (1.0 + abs(anchor) + abs(threshold))
+    j = start + int(np.searchsorted(vals[start:], anchor + threshold - slack, side="left"))
+    while j < len(vals) and not (vals[j] - anchor > threshold):
+        j += 1
+    return j
+
+
+def _fold_sorted(keys: list[str], order_col: str, value_col: str, threshold: float):
+    """``mapInPandas`` function over candidate rows sorted by (keys, order): walks each
+    key's run, carrying the anchor and firing count across Arrow batches."""
+
+    def fold(batches):
+        cur_key, anchor, fired = object(), None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            hashes = pd.util.hash_pandas_object(pdf[keys], index=False).to_numpy()
+            starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+            ends = np.r_[starts[1:], n]
+            vals_all = pdf[value_col].to_numpy(dtype="float64")
+            orders_all = pdf[order_col].to_numpy()
+            out_keys, out_no, out_order = [], [], []
+            for s, e in zip(starts, ends):
+                key = tuple(pdf[k].iat[s] for k in keys)
+                vals = vals_all[s:e]
+                i = 0
+                if key != cur_key:
+                    cur_key, anchor, fired = key, vals[0], 0
+                    i = 1
+                while True:
+                    j = _next_firing(vals, i, anchor, threshold)
+                    if j >= len(vals):
+                        break
+                    fired += 1
+                    anchor = vals[j]
+                    out_keys.append(key)
+                    out_no.append(fired)
+                    out_order.append(orders_all[s + j])
+                    i = j + 1
+            if out_no:
+                out = pd.DataFrame({k: [kv[idx] for kv in out_keys] for idx, k in enumerate(keys)})
+                out["firing_no"] = np.asarray(out_no, dtype="int64")
+                out[order_col] = np.asarray(out_order, dtype="int64")
+                yield out
 
     return fold
 
@@ -99,6 +118,8 @@ def delta_firings(df: DataFrame, keys: list[str], order_col: str, value_col: str
     The key's first row is the anchor and never fires; a firing row becomes the anchor.
     For ``threshold >= 0`` a firing row always exceeds every earlier value of its key, so
     only strict new running maxima -- found by a distributed prefix scan -- are folded.
+    The fold is sequential per key: candidates are hash-partitioned by key, sorted by
+    (key, order) within partitions and walked once per partition.
     """
     if threshold < 0:
         raise ValueError("threshold must be >= 0")
@@ -106,10 +127,11 @@ def delta_firings(df: DataFrame, keys: list[str], order_col: str, value_col: str
     scanned = running(rows, keys, order_col,
                       [Running("_prev_max", "max", F.col(value_col), inclusive=False)])
     candidates = scanned.where(F.col("_prev_max").isNull() | (F.col(value_col) > F.col("_prev_max")))
-    schema = ", ".join([f"{k} {dict(df.dtypes)[k]}" for k in keys]
-                       + ["firing_no bigint", f"{order_col} {dict(df.dtypes)[order_col]}"])
-    return (candidates.select(*keys, order_col, value_col).groupBy(*keys)
-            .applyInPandas(_delta_firings(threshold, order_col, value_col, keys), schema))
+    types = dict(df.dtypes)
+    schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["firing_no bigint", f"{order_col} {types[order_col]}"])
+    ordered = (candidates.select(*keys, order_col, value_col).repartition(*keys)
+               .sortWithinPartitions(*keys, order_col))
+    return ordered.mapInPandas(_fold_sorted(keys, order_col, value_col, threshold), schema)
 
 
 def delta_trigger(df: DataFrame, keys: list[str], order_col: str, value_col: str,
