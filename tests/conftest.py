@@ -137,6 +137,15 @@ def assert_same_rows(spark_df, con, sql, ordered=False):
     assert not bad, f"{len(bad)} rows differ, first: spark {bad[0][0]!r} vs oracle {bad[0][1]!r}"
 
 
+def assert_rows_close(got: list[tuple], want: list[tuple]) -> None:
+    """Same multiset of rows, doubles within a relative tolerance of 1e-9."""
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    got = sorted(got, key=lambda r: repr(_coarse(r)))
+    want = sorted(want, key=lambda r: repr(_coarse(r)))
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0][0]!r} vs {bad[0][1]!r}"
+
+
 @pytest.fixture(scope="session")
 def oracle():
     return duck(SF)
