@@ -3,7 +3,7 @@ frames, rankings, cubes, SQL over views and JSON payloads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable import session
@@ -80,12 +80,13 @@ SALARY_RANK_SQL = f"""
 WITH {CURRENT_ACCOUNTS_CTE}
 SELECT user_id, dept, salary,
        (row_number() OVER w)::INTEGER AS row_no,
-       (rank() OVER w)::INTEGER AS rank,
-       (dense_rank() OVER w)::INTEGER AS dense_rank,
+       (rank() OVER v)::INTEGER AS rank,
+       (dense_rank() OVER v)::INTEGER AS dense_rank,
        lag(salary) OVER w AS prev_salary,
        lead(salary) OVER w AS next_salary
 FROM cur WHERE dept IS NOT NULL AND salary IS NOT NULL
-WINDOW w AS (PARTITION BY dept ORDER BY salary DESC, user_id)
+WINDOW w AS (PARTITION BY dept ORDER BY salary DESC, user_id),
+       v AS (PARTITION BY dept ORDER BY salary DESC)
 """
 
 DEFAULT_SQL_SALARY_THRESHOLD = 13000.0
@@ -201,30 +202,24 @@ def top_k_depts_by_salary(spark: SparkSession, base_dir: str, k: int = DEFAULT_T
 
 
 def salary_window_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two-row, 2000-range and whole-department salary sums beside each account."""
+    """Two-row, 2000-range and whole-department salary sums beside each account.
+
+    Order within a department: salary descending, then user id.  Built on
+    ``rank_by_value``, so no window holds a whole department.
+    """
     cur = _current(spark, base_dir).where(F.col("dept").isNotNull() & F.col("salary").isNotNull())
-    ordered = Window.partitionBy("dept").orderBy(F.col("salary").desc(), F.col("user_id").asc())
-    by_value = Window.partitionBy("dept").orderBy(F.col("salary").desc())
-    return cur.select(
-        "user_id", "dept", "salary",
-        F.sum("salary").over(ordered.rowsBetween(Window.currentRow, 1)).alias("rows_sum"),
-        F.sum("salary").over(by_value.rangeBetween(Window.currentRow, 2000)).alias("range_sum"),
-        F.sum("salary").over(Window.partitionBy("dept")).alias("dept_sum"),
-    )
+    ranked = relational.rank_by_value(cur.select("user_id", "dept", "salary"), "dept", "salary", "user_id",
+                                      range_width=2000)
+    return ranked.select("user_id", "dept", "salary", "rows_sum", "range_sum",
+                         F.col("key_sum").alias("dept_sum"))
 
 
 def salary_rank_and_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row number, rank, dense rank and neighbouring salaries within each department."""
     cur = _current(spark, base_dir).where(F.col("dept").isNotNull() & F.col("salary").isNotNull())
-    w = Window.partitionBy("dept").orderBy(F.col("salary").desc(), F.col("user_id").asc())
-    return cur.select(
-        "user_id", "dept", "salary",
-        F.row_number().over(w).alias("row_no"),
-        F.rank().over(w).alias("rank"),
-        F.dense_rank().over(w).alias("dense_rank"),
-        F.lag("salary").over(w).alias("prev_salary"),
-        F.lead("salary").over(w).alias("next_salary"),
-    )
+    ranked = relational.rank_by_value(cur.select("user_id", "dept", "salary"), "dept", "salary", "user_id")
+    return ranked.select("user_id", "dept", "salary", "row_no", "rank", "dense_rank",
+                         F.col("prev_value").alias("prev_salary"), F.col("next_value").alias("next_salary"))
 
 
 def sql_view_salary_query(spark: SparkSession, base_dir: str,

@@ -51,3 +51,24 @@ def test_pivot_example(spark):
     df = spark.createDataFrame(rows, "student_id string, course string, score int")
     got = sorted(rows_of_spark(pivot_best(df, "student_id", "course", "score", plan.LISTED_COURSES)))
     assert got == [("1", 80, 90, 85), ("2", 80, None, 90)]
+
+
+def test_rank_by_value_matches_windows_with_ties(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from flowtable.operators.relational import rank_by_value
+    from tests.conftest import assert_rows_close
+    # Many ties, one dominant department, salary range edges exactly 2000 apart.
+    rows = [(f"u{i:03d}", "big" if i % 5 else "small", float((i * 7) % 9) * 1000.0) for i in range(120)]
+    df = spark.createDataFrame(rows, "user_id string, dept string, salary double")
+    got = rank_by_value(df, "dept", "salary", "user_id", range_width=2000).select(
+        "user_id", "row_no", "rank", "dense_rank", "prev_value", "next_value", "rows_sum", "range_sum", "key_sum")
+    w = Window.partitionBy("dept").orderBy(F.col("salary").desc(), "user_id")
+    r = Window.partitionBy("dept").orderBy(F.col("salary").desc())
+    want = df.select("user_id", F.row_number().over(w), F.rank().over(r), F.dense_rank().over(r),
+                     F.lag("salary").over(w), F.lead("salary").over(w),
+                     F.sum("salary").over(w.rowsBetween(0, 1)),
+                     F.sum("salary").over(r.rangeBetween(0, 2000)),
+                     F.sum("salary").over(Window.partitionBy("dept")))
+    assert_rows_close(rows_of_spark(got), rows_of_spark(want))
