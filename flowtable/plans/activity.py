@@ -3,11 +3,12 @@ unions, co-grouping, per-batch joins, per-user state and feed validation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable import session
 from flowtable.operators import records, relational
+from flowtable.operators.history import running_history
 from flowtable.operators.scan import Running, running
 from flowtable.tables import distinct_by, read_table
 
@@ -271,10 +272,8 @@ def dept_running_avg_salary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def value_history_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per valid history line, the distinct values its user sent so far, newest first."""
-    hist = records.feed_records(_feed(spark, base_dir, "history"), "history")
-    w = Window.partitionBy("user").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-    return hist.select("line_id", "user", "value",
-                       F.array_distinct(F.reverse(F.collect_list("value").over(w))).alias("history"))
+    hist = records.feed_records(_feed(spark, base_dir, "history"), "history").select("line_id", "user", "value")
+    return running_history(hist, "user", "line_id", "value")
 
 
 def value_history_final(spark: SparkSession, base_dir: str) -> DataFrame:
