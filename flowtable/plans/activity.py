@@ -138,9 +138,23 @@ def _requests(spark, base_dir):
     return read_table(spark, base_dir, "requests")
 
 
-def _logins(spark, base_dir):
+def _logins(spark, base_dir, cols=None, with_user=False):
+    """Distinct logins; copies sharing a login id are identical rows, so projection and
+    filter run before the de-duplication."""
     session.configure(spark)
-    return distinct_by(read_table(spark, base_dir, "logins"), ["login_id"])
+    logins = read_table(spark, base_dir, "logins")
+    if cols is not None:
+        logins = logins.select(*cols)
+    if with_user:
+        logins = logins.where(F.col("user_id").isNotNull())
+    return distinct_by(logins, ["login_id"])
+
+
+def _distinct_requests(spark, base_dir, cols, with_user=False):
+    req = _requests(spark, base_dir).select(*cols)
+    if with_user:
+        req = req.where(F.col("user_id").isNotNull())
+    return distinct_by(req, ["req_id"])
 
 
 def request_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,7 +178,8 @@ def request_dedup_by_user_url(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_url_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prefix, substring, pattern and case-blind host tags per distinct request."""
-    req = distinct_by(_requests(spark, base_dir).where(F.col("url").isNotNull()), ["req_id"])
+    req = distinct_by(_requests(spark, base_dir).select("req_id", "url").where(F.col("url").isNotNull()),
+                      ["req_id"])
     host = records.url_host(F.col("url"))
     return req.select(
         "req_id",
@@ -193,9 +208,9 @@ def cogroup_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A tagged union grouped once by user: both sides share one shuffle.
     """
-    logins = _logins(spark, base_dir).where(F.col("user_id").isNotNull()).select(
+    logins = _logins(spark, base_dir, ["login_id", "user_id", "ip"], with_user=True).select(
         "user_id", F.col("ip").alias("_ip"), F.lit(None).cast("string").alias("_url"))
-    requests = distinct_by(_requests(spark, base_dir), ["req_id"]).where(F.col("user_id").isNotNull()).select(
+    requests = _distinct_requests(spark, base_dir, ["req_id", "user_id", "url"], with_user=True).select(
         "user_id", F.lit(None).cast("string").alias("_ip"), F.col("url").alias("_url"))
     both = logins.unionByName(requests)
     return both.groupBy("user_id").agg(
@@ -205,9 +220,9 @@ def cogroup_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def micro_batch_stream_join(spark: SparkSession, base_dir: str, batch_ms: int = MICRO_BATCH_MS) -> DataFrame:
     """Logins and requests of the same user arriving in the same micro-batch."""
-    logins = _logins(spark, base_dir).where(F.col("user_id").isNotNull()).select(
+    logins = _logins(spark, base_dir, ["login_id", "user_id", "login_ms"], with_user=True).select(
         "login_id", "user_id", F.floor(F.col("login_ms") / batch_ms).cast("long").alias("batch_id"))
-    requests = distinct_by(_requests(spark, base_dir), ["req_id"]).where(F.col("user_id").isNotNull()).select(
+    requests = _distinct_requests(spark, base_dir, ["req_id", "user_id", "req_ms"], with_user=True).select(
         "req_id", "user_id", F.floor(F.col("req_ms") / batch_ms).cast("long").alias("batch_id"))
     return logins.join(requests, ["batch_id", "user_id"], "inner").select(
         "batch_id", "user_id", "login_id", "req_id")
@@ -218,7 +233,7 @@ def user_ip_address_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Reduced per (user, ip) first, so the per-user step only sees one row per distinct IP.
     """
-    logins = _logins(spark, base_dir)
+    logins = read_table(spark, base_dir, "logins").select("user_id", "ip", "address", "login_id")
     per_ip = logins.groupBy("user_id", "ip").agg(
         F.max_by("address", "login_id").alias("_addr"), F.max("login_id").alias("_last"))
     return per_ip.groupBy("user_id").agg(
@@ -229,7 +244,7 @@ def user_ip_address_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def login_address_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag logins whose address differs, ignoring case, from the key's previous login."""
-    logins = _logins(spark, base_dir).select("login_id", "user_id", "name", "address")
+    logins = _logins(spark, base_dir, ["login_id", "user_id", "name", "address"])
     prev = running(logins, ["user_id", "name"], "login_id",
                    [Running("_prev", "last", F.struct(F.lower("address").alias("a")), inclusive=False)])
     status = (F.when(F.col("_prev").isNull(), "ok")

@@ -172,14 +172,18 @@ def window_member_list(spark: SparkSession, base_dir: str, size_ms: int = 5000,
 
 
 def _logins(spark, base_dir):
+    """Distinct logins with a user.  Copies sharing a login id are identical rows, so the
+    projection and the null filter run before the de-duplication (and reach the scan)."""
     session.configure(spark)
-    return distinct_by(read_table(spark, base_dir, "logins"), ["login_id"]).select(
-        "login_id", "user_id", "name", "login_ms")
+    logins = read_table(spark, base_dir, "logins").select("login_id", "user_id", "name", "login_ms")
+    return distinct_by(logins.where(F.col("user_id").isNotNull()), ["login_id"])
 
 
 def _orders(spark, base_dir):
-    return distinct_by(read_table(spark, base_dir, "order_events"), ["order_id"]).select(
+    """Distinct orders with a user, projected before de-duplication."""
+    orders = read_table(spark, base_dir, "order_events").select(
         "order_id", "user_id", F.col("item.product").alias("product"), "ev_ms")
+    return distinct_by(orders.where(F.col("user_id").isNotNull()), ["order_id"])
 
 
 def interval_join_logins_orders(spark: SparkSession, base_dir: str, lower_ms: int = -2000,
