@@ -201,7 +201,7 @@ def _drain(query) -> None:
 
 
 def _register_source(spark: SparkSession) -> None:
-    spark.dataSource.register(stream_ext.TableSliceSource)
+    stream_ext.register_source(spark)
 
 
 def user_stateful_step(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowtable.sinks import epochs
 from flowtable.sources import msglog
-from flowtable.streaming.extensions import TableSliceSource
+from flowtable.streaming.extensions import register_source
 
 LOG_SCHEMA = ("topic string, part_no int, offset bigint, log_ts timestamp, msg_key string, payload string, "
               "msg_id string, txn_outcome string")
@@ -29,7 +29,7 @@ RELAY_SCHEMA = "src_part_no int, src_offset bigint, key string, value string"
 
 def log_stream(spark: SparkSession, log_path: str, rows_per_batch: int, partitions: int = 4) -> DataFrame:
     """The rows of a log table as a stream, in file order."""
-    spark.dataSource.register(TableSliceSource)
+    register_source(spark)
     return (spark.readStream.format("table_slices").schema(LOG_SCHEMA).option("path", log_path)
             .option("partitions", str(partitions)).option("rowsPerBatch", str(max(1, rows_per_batch))).load())
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import pickle
+import sys
 from datetime import date, datetime
 import uuid
 from collections.abc import Callable, Iterator
@@ -119,6 +120,18 @@ class _SliceStreamReader(DataSourceStreamReader):
         return None
 
 
+def register_source(spark) -> None:
+    """Register ``TableSliceSource`` with the session.
+
+    The source's code is pickled by value, so the Python process that plans the source
+    does not need this package on its path.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(TableSliceSource)
+
+
 class TableSliceSource(DataSource):
     """Rows of one Parquet file; options: ``path``, ``partitions``, ``rowsPerBatch``.
 
