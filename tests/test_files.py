@@ -41,3 +41,19 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     assert results[0] == results[1] == results[2]
     assert [r[:2] for r in results[0]] == [("u1", "New"), ("u2", None)]
     assert results[0][0][2] is None
+
+
+def test_jdbc_store_merges_each_batch_once(spark):
+    import uuid
+
+    from flowtable.streaming.stores import JdbcCountStore
+    # An in-process Derby database, made up for this test.
+    store = JdbcCountStore(f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true", "counts",
+                           {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    store.create(spark)
+    store.create(spark)
+    a = spark.createDataFrame([("x", 2), ("y", 1)], "word string, count long")
+    b = spark.createDataFrame([("x", 3), ("z", 4)], "word string, count long")
+    assert store.merge(a, 0) and store.merge(b, 1)
+    assert not store.merge(a, 0)
+    assert sorted(rows_of_spark(store.read(spark))) == [("x", 5), ("y", 1), ("z", 4)]
