@@ -83,11 +83,13 @@ def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int) -> tuple[int
 
 
 def running(df: DataFrame, keys: list[str], order_col: str, specs: list[Running],
-            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add one column per spec holding the running aggregate over the rows of the same key
     (all rows when ``keys`` is empty) in ``order_col`` order.  ``order_col`` must be an
-    integral column that is unique within a key."""
-    origin, width = chunk_width(df, order_col, rows_per_chunk)
+    integral column that is unique within a key (ties share a chunk, so frames that treat
+    tied rows alike stay exact).  ``bounds`` = ``chunk_width(...)`` of the input may be
+    passed in when several scans share one input, to skip recomputing it."""
+    origin, width = bounds if bounds is not None else chunk_width(df, order_col, rows_per_chunk)
     chunk = F.floor((F.col(order_col) - F.lit(origin)) / F.lit(width)).cast("long")
     tagged = df.withColumn("_chunk", chunk)
     for i, s in enumerate(specs):

@@ -12,12 +12,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.operators.scan import Running, running
+from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, chunk_width, running
 
 
-def _position_and_sums(df, keys, order_col, value_col, extra=()):
+def _position_and_sums(df, keys, order_col, value_col, extra=(), bounds=None):
     specs = [Running("_pos", "count", F.lit(1)), Running("_sum", "sum", F.col(value_col)), *extra]
-    return running(df, keys, order_col, specs)
+    return running(df, keys, order_col, specs, bounds=bounds)
 
 
 def count_trigger(df: DataFrame, keys: list[str], order_col: str, value_col: str, n: int) -> DataFrame:
@@ -112,7 +112,7 @@ def _fold_sorted(keys: list[str], order_col: str, value_col: str, threshold: flo
 
 
 def delta_firings(df: DataFrame, keys: list[str], order_col: str, value_col: str,
-                  threshold: float) -> DataFrame:
+                  threshold: float, bounds: tuple[int, int] | None = None) -> DataFrame:
     """``keys, firing_no, order`` of the rows where ``value - anchor > threshold``.
 
     The key's first row is the anchor and never fires; a firing row becomes the anchor.
@@ -125,7 +125,7 @@ def delta_firings(df: DataFrame, keys: list[str], order_col: str, value_col: str
         raise ValueError("threshold must be >= 0")
     rows = df.where(F.col(value_col).isNotNull()).select(*keys, order_col, value_col)
     scanned = running(rows, keys, order_col,
-                      [Running("_prev_max", "max", F.col(value_col), inclusive=False)])
+                      [Running("_prev_max", "max", F.col(value_col), inclusive=False)], bounds=bounds)
     candidates = scanned.where(F.col("_prev_max").isNull() | (F.col(value_col) > F.col("_prev_max")))
     types = dict(df.dtypes)
     schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["firing_no bigint", f"{order_col} {types[order_col]}"])
@@ -142,14 +142,16 @@ def delta_trigger(df: DataFrame, keys: list[str], order_col: str, value_col: str
     only the rows after the previous firing.
     """
     rows = df.where(F.col(value_col).isNotNull()).select(*keys, order_col, value_col)
-    fires = delta_firings(rows, keys, order_col, value_col, threshold)
+    bounds = chunk_width(rows, order_col, DEFAULT_ROWS_PER_CHUNK)
+    fires = delta_firings(rows, keys, order_col, value_col, threshold, bounds)
     if not purge:
-        r = _position_and_sums(rows, keys, order_col, value_col)
+        r = _position_and_sums(rows, keys, order_col, value_col, bounds=bounds)
         joined = r.join(fires, [*keys, order_col], "inner")
         return joined.select(*keys, "firing_no", order_col, F.col("_pos").alias("pane_rows"),
                              F.col("_sum").alias("pane_sum"))
     marked = rows.join(fires.withColumn("_fired", F.lit(1)), [*keys, order_col], "left")
-    paned = running(marked, keys, order_col, [Running("_pane", "count", F.col("_fired"), inclusive=False)])
+    paned = running(marked, keys, order_col, [Running("_pane", "count", F.col("_fired"), inclusive=False)],
+                    bounds=bounds)
     panes = (paned.groupBy(*keys, (F.col("_pane") + 1).alias("firing_no"))
              .agg(F.count(F.lit(1)).alias("pane_rows"), F.sum(value_col).alias("pane_sum")))
     return fires.join(panes, [*keys, "firing_no"], "inner").select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtable.functions.time import floor_to, ms_to_ts
-from flowtable.operators.scan import Running, running
+from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, chunk_width, running
 
 
 def window_starts(ms: Column, size_ms: int, slide_ms: int, offset_ms: int = 0) -> Column:
@@ -63,7 +63,8 @@ def session_ids(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
 
     Built on the chunked prefix scan, so a hot key's sessions are found by many tasks.
     """
-    kwargs = {} if rows_per_chunk is None else {"rows_per_chunk": rows_per_chunk}
+    bounds = chunk_width(df, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    kwargs = {"bounds": bounds}
     prev = running(df, keys, time_col, [Running("_prev_t", "last", F.col(time_col), inclusive=False)],
                    **kwargs)
     flagged = prev.withColumn(
