@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtable.functions.time import floor_to, ms_to_ts
-from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, chunk_width, running
+from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, chunk_width
 
 
 def window_starts(ms: Column, size_ms: int, slide_ms: int, offset_ms: int = 0) -> Column:
@@ -61,16 +61,35 @@ def session_ids(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
     """Add ``_session``: rows of a key sorted by time start a new session when the gap to
     the previous row exceeds ``gap_ms`` (rows exactly ``gap_ms`` apart share a session).
 
-    Built on the chunked prefix scan, so a hot key's sessions are found by many tasks.
+    One pass over the rows, spread over (key, time-chunk) groups so a hot key is handled
+    by many tasks: within a chunk, ``lag`` marks the gaps and a running count numbers them;
+    per chunk, its first and last times and gap count go to a small chunk table, where a
+    window per key decides whether the chunk's first row opens a session and how many
+    sessions earlier chunks opened.
     """
-    bounds = chunk_width(df, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
-    kwargs = {"bounds": bounds}
-    prev = running(df, keys, time_col, [Running("_prev_t", "last", F.col(time_col), inclusive=False)],
-                   **kwargs)
-    flagged = prev.withColumn(
-        "_starts", F.when(F.col("_prev_t").isNull() | (F.col(time_col) - F.col("_prev_t") > gap_ms), 1))
-    sess = running(flagged, keys, time_col, [Running("_session", "count", F.col("_starts"))], **kwargs)
-    return sess.drop("_prev_t", "_starts")
+    origin, width = chunk_width(df, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    t = F.col(time_col)
+    tagged = df.withColumn("_chunk", F.floor((t - F.lit(origin)) / F.lit(width)).cast("long"))
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(time_col)
+    prev_in = F.lag(time_col).over(inner)
+    flagged = tagged.withColumn("_gap", F.when(prev_in.isNotNull() & (t - prev_in > gap_ms), 1).otherwise(0))
+    flagged = flagged.withColumn("_run", F.sum("_gap").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+
+    per_chunk = flagged.groupBy(*keys, "_chunk").agg(
+        F.min(time_col).alias("_first_t"), F.max(time_col).alias("_last_t"), F.sum("_gap").alias("_gaps"))
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    prev_last = F.lag("_last_t").over(by_chunk)
+    opens = F.when(prev_last.isNull() | (F.col("_first_t") - prev_last > gap_ms), 1).otherwise(0)
+    chunks = per_chunk.withColumn("_opens", opens)
+    chunks = chunks.withColumn("_before", F.coalesce(
+        F.sum(F.col("_opens") + F.col("_gaps")).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0))).select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+                          F.col("_chunk").alias("_cchunk"), "_opens", "_before")
+
+    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)] + [F.col("_chunk") == F.col("_cchunk")]
+    joined = flagged.join(chunks, cond, "inner")
+    session = (F.col("_before") + F.col("_opens") + F.col("_run")).cast("long")
+    return joined.select(*df.columns, session.alias("_session"))
 
 
 def session_aggregate(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
