@@ -6,7 +6,7 @@ proportional to the pairs that can match, never to all pairs of a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtable.functions.time import floor_to
@@ -65,8 +65,9 @@ def session_join(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
         key, F.col(right_time).alias("_t"), F.lit("R").alias("_side"), F.col(right_id).alias("_id"))
     both = l_t.unionByName(r_t)
     sess = session_ids(both, [key], "_t", gap_ms, rows_per_chunk)
-    starts = sess.groupBy(key, "_session").agg(F.min("_t").alias("_session_start"))
-    ls = sess.where(F.col("_side") == "L").select(key, "_session", F.col("_id").alias(left_id))
+    # Both sides come from the same (key, session) exchange, which Spark reuses.
+    sess = sess.withColumn("_session_start", F.min("_t").over(Window.partitionBy(key, "_session")))
+    ls = sess.where(F.col("_side") == "L").select(key, "_session", "_session_start", F.col("_id").alias(left_id))
     rs = sess.where(F.col("_side") == "R").select(key, "_session", F.col("_id").alias(right_id))
     pairs = ls.join(rs, [key, "_session"], "inner")
-    return pairs.join(starts, [key, "_session"], "inner").select(key, "_session_start", left_id, right_id)
+    return pairs.select(key, "_session_start", left_id, right_id)
