@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, root: str):
@@ -54,16 +55,24 @@ def write_epoch(df: DataFrame, root: str, epoch: int, partition_by: str | None =
     return True
 
 
-def read_epochs(spark: SparkSession, root: str, schema: str, below: int | None = None) -> DataFrame:
-    """Union of all complete epochs (optionally only those below ``below``)."""
+def read_epochs(spark: SparkSession, root: str, schema: str, below: int | None = None,
+                partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """All complete epochs (optionally only those below ``below``) in one read.
+
+    ``partition_cols`` names columns written with ``partitionBy``; their values are parsed
+    back from each file's path.
+    """
     paths = [p for e, p in sorted(committed(spark, root).items()) if below is None or e < below]
     if not paths:
         return spark.createDataFrame([], schema)
-    parts = [spark.read.schema(schema).option("basePath", p).parquet(p) for p in paths]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    # One read over all chosen attempt folders; folders written with partitionBy carry
+    # their partition value in the path, which is parsed back per file.
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+    types = dict(rows.dtypes)
+    for name in partition_cols:
+        value = F.regexp_extract(F.col("_metadata.file_path"), f"{name}=([^/]+)", 1)
+        rows = rows.withColumn(name, value.cast(types[name]))
+    return rows
 
 
 def latest_epoch(spark: SparkSession, root: str, schema: str, below: int) -> DataFrame | None:
