@@ -20,6 +20,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -27,6 +28,72 @@ from pyspark.sql.types import StructType
 from flowtable.operators.windows import assign_windows
 
 
+def apply_by_runs(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                  fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | None], schema: StructType | str,
+                  flush_rows: int = 50_000) -> DataFrame:
+    """Call ``fn(key, rows)`` once per group, like ``groupBy().applyInPandas``.
+
+    Rows are hash-partitioned by the group columns and sorted by (group, order) within
+    partitions; one ``mapInPandas`` pass walks the runs of equal keys, joining a group's
+    pieces across Arrow batches.  ``fn`` returns a DataFrame, or rows as tuples (cheaper
+    for one row per group); outputs are emitted in large batches, so the cost per group is
+    one Python call rather than one Arrow round trip.
+    """
+    names = StructType.fromDDL(schema).names if isinstance(schema, str) else schema.names
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur_key, pieces, outputs, pending = None, [], [], 0
+        tuples: list[tuple] = []
+
+        def finish():
+            nonlocal pending
+            if pieces:
+                out = fn(cur_key, pd.concat(pieces, ignore_index=True) if len(pieces) > 1 else pieces[0])
+                if out is None:
+                    return
+                if isinstance(out, pd.DataFrame):
+                    if len(out):
+                        outputs.append(out)
+                        pending += len(out)
+                elif isinstance(out, tuple):
+                    tuples.append(out)
+                    pending += 1
+                else:
+                    rows = list(out)
+                    tuples.extend(rows)
+                    pending += len(rows)
+
+        def flush():
+            if tuples:
+                outputs.append(pd.DataFrame.from_records(tuples, columns=names))
+                tuples.clear()
+            return pd.concat(outputs, ignore_index=True) if len(outputs) > 1 else outputs[0]
+
+        for batch in batches:
+            if batch.empty:
+                continue
+            hashes = pd.util.hash_pandas_object(batch[group_cols], index=False).to_numpy()
+            starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+            ends = np.r_[starts[1:], len(batch)]
+            for s, e in zip(starts, ends):
+                key = tuple(batch[c].iat[s] for c in group_cols)
+                if pieces and key == cur_key:
+                    pieces.append(batch.iloc[s:e])
+                    continue
+                finish()
+                cur_key, pieces = key, [batch.iloc[s:e]]
+                if pending >= flush_rows:
+                    yield flush()
+                    outputs.clear()
+                    pending = 0
+        finish()
+        if outputs or tuples:
+            yield flush()
+
+    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order_cols)
+    return ordered.mapInPandas(run, schema)
+
+
 def map_rows(df: DataFrame, fn: Callable[[Any, pd.DataFrame], pd.DataFrame], schema: StructType | str,
              setup: Callable[[], Any] | None = None) -> DataFrame:
     """Apply ``fn(context, batch)`` to every Arrow batch; ``setup()`` runs once per task and
@@ -92,41 +159,41 @@ def aggregate_by_key(df: DataFrame, keys: list[str], acc: Accumulator, result_sc
             cols["_state"] = [pickle.dumps(s) for s in states.values()]
             yield pd.DataFrame(cols)
 
-    result_names = StructType.fromDDL(result_schema).names
-
     def merge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         state = None
         for blob in group["_state"]:
             s = pickle.loads(blob)
             state = s if state is None else acc.merge(state, s)
-        values = acc.result(state)
-        row = {k: [v] for k, v in zip(keys, key)}
-        row.update({n: [v] for n, v in zip(result_names, values)})
-        return pd.DataFrame(row)
+        return (*key, *acc.result(state))
 
     staged = df.mapInPandas(partials, partial_schema)
-    return staged.groupBy(*keys).applyInPandas(merge, f"{key_schema}, {result_schema}")
+    return apply_by_runs(staged, keys, [], merge, f"{key_schema}, {result_schema}")
 
 
 def apply_per_window(df: DataFrame, keys: list[str], time_col: str, size_ms: int,
                      fn: Callable[[tuple, int, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Run ``fn(key, window_start_ms, rows)`` over all rows of every key and window."""
+    """Run ``fn(key, window_start_ms, rows)`` over all rows of every key and window.
+
+    ``rows`` also carries the window start as column ``_wstart``; ``fn`` may return a
+    DataFrame or row tuples.
+    """
     win = assign_windows(df, time_col, size_ms)
 
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(tuple(key[:-1]), int(key[-1]), pdf.drop(columns=["_wstart"]))
+    def run(key: tuple, pdf: pd.DataFrame):
+        return fn(tuple(key[:-1]), int(key[-1]), pdf)
 
-    return win.groupBy(*keys, "_wstart").applyInPandas(run, schema)
+    return apply_by_runs(win, [*keys, "_wstart"], [], run, schema)
 
 
 def step_by_key(df: DataFrame, keys: list[str], order_col: str,
                 step: Callable[[tuple, pd.DataFrame, Any], tuple[pd.DataFrame, Any]], schema: str) -> DataFrame:
     """Fold ``step(key, rows, state) -> (output, state)`` over each key's rows in
-    ``order_col`` order, starting from ``state = None``."""
+    ``order_col`` order, starting from ``state = None``.  The rows of a group keep the
+    positions they had in their input batch (use ``.iloc``/arrays, not index labels)."""
 
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        out, _ = step(tuple(key), pdf.sort_values(order_col, kind="stable"), None)
+        out, _ = step(tuple(key), pdf, None)
         return out
 
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    return apply_by_runs(df, keys, [order_col], run, schema)
 

@@ -129,11 +129,12 @@ def user_aggregate_function(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per-window function
 
-def window_summary(key: tuple, start_ms: int, rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({
-        "ev_key": [key[0]], "window_start_ms": [start_ms], "events": [len(rows)],
-        "median_val": [rows["val"].median()], "first_seq": [int(rows["seq"].min())],
-        "last_seq": [int(rows["seq"].max())]})
+def window_summary(key: tuple, start_ms: int, rows: pd.DataFrame) -> tuple:
+    vals = rows["val"].to_numpy(dtype="float64")
+    vals = vals[~np.isnan(vals)]
+    seqs = rows["seq"].to_numpy()
+    median = float(np.median(vals)) if len(vals) else None
+    return (key[0], start_ms, len(rows), median, int(seqs.min()), int(seqs.max()))
 
 
 USER_WINDOW_SQL = """

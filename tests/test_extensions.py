@@ -49,3 +49,31 @@ def test_accumulator_merge_is_order_free():
     n, mean, sd = acc.result(left)
     assert n == 5 and math.isclose(mean, sum(vals) / 5)
     assert math.isclose(sd, acc.result(right)[2])
+
+
+def test_step_by_key_batch_form_equals_sql(spark, oracle):
+    from flowtable.operators.extensions import step_by_key
+    ev = spark.read.parquet(f"{SF}/key_events.parquet").select("seq", "ev_key", "val")
+    got = step_by_key(ev, ["ev_key"], "seq", plan.delta_step, plan.STEP_OUTPUT_SCHEMA)
+    assert_same_rows(got, oracle, plan.USER_STATEFUL_STEP_SQL)
+
+
+def test_groups_spanning_arrow_batches(spark):
+    from flowtable.operators.extensions import apply_by_runs
+    # Small Arrow batches force every group to be split across batches.
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [(k, i) for k in ["a", "b", "c", None] for i in range(40)]
+        df = spark.createDataFrame(rows, "k string, i long").repartition(3)
+
+        def summarize(key, pdf):
+            import pandas as pd
+            return pd.DataFrame({"k": [key[0]], "n": [len(pdf)], "s": [int(pdf["i"].sum())],
+                                 "ordered": [bool(pdf["i"].is_monotonic_increasing)]})
+
+        got = sorted(rows_of_spark(apply_by_runs(df, ["k"], ["i"], summarize, "k string, n long, s long, ordered boolean")),
+                     key=repr)
+        assert got == sorted([(k, 40, 780, True) for k in ["a", "b", "c", None]], key=repr)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
