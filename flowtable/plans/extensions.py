@@ -207,7 +207,12 @@ def _register_source(spark: SparkSession) -> None:
 
 def user_stateful_step(spark: SparkSession, base_dir: str) -> DataFrame:
     """The delta firing rule as a user step function with per-key state, run as a stream
-    over the events served in arrival order by the table-slice source."""
+    over the events served in arrival order (file order) by the table-slice source.
+
+    Within a micro-batch a key's rows are sorted by ``seq``; across micro-batches arrival
+    order wins, so the result equals the ``seq``-ordered fold when the events arrive in
+    ``seq`` order.
+    """
     session.configure(spark)
     _register_source(spark)
     root = session.work_dir(spark, "user_stateful_step")
