@@ -48,7 +48,7 @@ def test_classification_matches_loop(spark, seed):
     assert {s for _, s in want.values()} == {"on_time", "late", "too_late"}
 
 
-def test_contract_example(spark):
+def test_worked_example(spark):
     rows = [(1, "k", 1000), (2, "k", 7000), (3, "k", 2000), (4, "k", 9000), (5, "k", 3000)]
     df = spark.createDataFrame(rows, "seq long, k string, ev long")
     got = [r[1] for r in sorted(rows_of_spark(lateness.classify(df, "seq", "ev", 5000, 2000, 2000)

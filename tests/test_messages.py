@@ -20,7 +20,7 @@ def test_matches_sql(spark, oracle, job, sql):
     assert_same_rows(job(spark, SF), oracle, sql)
 
 
-def _decode_reference(payload):
+def _decode_by_rules(payload):
     """Straightforward Python statement of the payload rules."""
     import re
     try:
@@ -49,7 +49,7 @@ def test_user_payload_decode_against_python(spark):
     src = spark.read.parquet(f"{SF}/msg_log.parquet").where("topic = 'user.payload'").collect()
     assert len(got) == len(src)
     for r in src:
-        assert tuple(got[(r.part_no, r.offset)]) == _decode_reference(r.payload), r.payload
+        assert tuple(got[(r.part_no, r.offset)]) == _decode_by_rules(r.payload), r.payload
 
 
 def test_payload_edge_cases(spark):

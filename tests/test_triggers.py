@@ -60,7 +60,7 @@ def test_delta_trigger_matches_loop(spark, seed, purge):
     assert_rows_close(rows_of_spark(got), _delta_brute(rows, 10.0, purge))
 
 
-def test_delta_contract_examples(spark):
+def test_delta_worked_examples(spark):
     rows = [(i, "k", v) for i, v in enumerate([1.0, 5.0, 11.0, 12.0, 0.0, 23.0])]
     df = spark.createDataFrame(rows, "seq long, k string, v double")
     keep = sorted(rows_of_spark(triggers.delta_trigger(df, ["k"], "seq", "v", 10.0)))
