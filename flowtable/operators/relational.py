@@ -19,10 +19,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Join a (usually small) lookup table, broadcasting it only when its size is proven
-    to be within ``max_rows``; otherwise the join is planned as a shuffle join."""
-    if fits_broadcast(lookup, max_rows):
+    to be within ``max_rows``; otherwise the join is planned as a shuffle join.
+
+    ``bound`` is a DataFrame with at least as many rows as ``lookup`` that is cheaper to
+    count -- typically the plain scan a derived lookup is computed from -- so the check
+    does not compute the lookup twice.
+    """
+    if fits_broadcast(lookup if bound is None else bound, max_rows):
         return facts.join(F.broadcast(lookup), on, how)
     return facts.join(lookup, on, how)
 
