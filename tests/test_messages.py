@@ -79,3 +79,14 @@ def test_wide_column_scan_against_python(spark):
     for rk, vals in want.items():
         for q in plan.WIDE_COLUMNS:
             assert got[rk][q] == vals.get(q), (rk, q)
+
+
+def test_kafka_records_carry_stable_ids(spark):
+    from flowtable.plans import messages as plan_messages
+    from flowtable.sinks.kafka import kafka_records
+    counts = plan_messages.publish_counts_to_log(spark, SF)
+    recs = kafka_records(counts, "key", "value", topic="word-counts", id_cols=["key", "value"])
+    assert recs.columns == ["key", "value", "topic", "headers"]
+    once = {r[0]: bytes(r[3][0][1]) for r in recs.collect()}
+    again = {r[0]: bytes(r[3][0][1]) for r in recs.collect()}
+    assert once == again and len(set(once.values())) == len(once)
