@@ -29,7 +29,7 @@ def disorder_audit(df: DataFrame, order_col: str, time_col: str, delay_ms: int)
 
 
 def classify(df: DataFrame, order_col: str, time_col: str, size_ms: int, delay_ms: int,
-             lateness_ms: int) -> DataFrame:
+             lateness_ms: int, carried_max: int | None = None, carried_count: int = 0) -> DataFrame:
     """Add ``_wstart`` and ``status`` (``on_time``, ``late`` or ``too_late``) per row.
 
     With ``last = window_start + size - 1`` and ``wm`` the watermark on arrival: a row is on
@@ -43,8 +43,12 @@ def classify(df: DataFrame, order_col: str, time_col: str, size_ms: int, delay_m
     ])
     start = floor_to(F.col(time_col), size_ms)
     last = start + F.lit(size_ms - 1)
-    wm = F.col("_prev_max") - F.lit(delay_ms)
-    status = (F.when((F.col("_earlier") == 0) | (wm < last), "on_time")
+    prev_max = F.col("_prev_max")
+    if carried_max is not None:
+        prev_max = F.greatest(prev_max, F.lit(int(carried_max)).cast("long"))
+    earlier = F.col("_earlier") + F.lit(int(carried_count))
+    wm = prev_max - F.lit(delay_ms)
+    status = (F.when((earlier == 0) | (wm < last), "on_time")
               .when(wm < last + F.lit(lateness_ms), "late")
               .otherwise("too_late"))
     return r.select(*df.columns, start.alias("_wstart"), status.alias("status"))

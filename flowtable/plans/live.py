@@ -79,3 +79,18 @@ def stream_publish_dedup(spark: SparkSession, base_dir: str, delay: str = DEFAUL
     from flowtable.sinks import epochs
     return epochs.read_epochs(spark, f"{root}/out",
                               "msg_id string, topic string, part_no int, offset bigint, payload string")
+
+
+def stream_late_event_side_output(spark: SparkSession, base_dir: str, delay_ms: int = 2000,
+                                  lateness_ms: int = 2000, size_ms: int = 5000) -> DataFrame:
+    """Classify the event stream as on time, late or too late for its 5-second window,
+    micro-batch by micro-batch, writing window counts of accepted rows and a side output of
+    too-late rows; returns the classification."""
+    from flowtable.streaming import lateness as stream_lateness
+
+    session.configure(spark)
+    root = session.work_dir(spark, "stream_late_events")
+    events = _table_stream(spark, base_dir, "key_events", KEY_EVENTS_SCHEMA).select("seq", "ev_key", "ev_ms", "val")
+    classifier = stream_lateness.LateClassifier(root, "seq", "ev_ms", size_ms, delay_ms, lateness_ms)
+    delivery.drain(stream_lateness.start_late_classifier(events, classifier, f"{root}/checkpoint"))
+    return stream_lateness.read_classified(spark, root)

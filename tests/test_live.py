@@ -19,3 +19,9 @@ def test_stream_dedup_keeps_one_copy_per_message(spark, oracle):
         'SELECT msg_id, topic, part_no, "offset", payload FROM msg_log').fetchall()}
     assert all(tuple(r) in copies for r in got)
 
+
+
+def test_stream_late_classification_equals_batch_for_ordered_arrival(spark, oracle):
+    from flowtable.plans import events
+    # The table file is in seq order, so arrival order equals seq order.
+    assert_same_rows(live.stream_late_event_side_output(spark, SF), oracle, events.LATE_EVENT_STATUS_SQL)
