@@ -161,15 +161,19 @@ def _encode(value):
 
 
 def read_row_files(spark, folder: str, schema: str) -> DataFrame:
-    """Rows delivered by ``RowFileWriter``: only attempts closed without error."""
+    """Rows delivered by ``RowFileWriter``: per (epoch, partition) exactly one attempt that
+    closed without error (the first by name), so a retried or speculative task that also
+    finished does not deliver its rows twice."""
     from pyspark.sql import functions as F
 
+    part_of = F.regexp_extract("path", "(epoch=[0-9]+/part=[0-9]+)/[^/]+[.]done$", 1)
     done = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.done").load(folder)
-            .select(F.regexp_extract("path", "([^/]+)[.]done$", 1).alias("_attempt")))
+            .select(part_of.alias("_part"), F.regexp_extract("path", "([^/]+)[.]done$", 1).alias("_attempt"))
+            .groupBy("_part").agg(F.min("_attempt").alias("_attempt")))
     rows = (spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
             .json(folder).withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)[.]jsonl$", 1)))
-    return rows.join(done, "_attempt", "left_semi").drop("_attempt")
+    return rows.join(done.select("_attempt"), "_attempt", "left_semi").drop("_attempt")
 
 
 class RowFileWriter:
