@@ -8,6 +8,7 @@ folder named by ``spark.checkpoint.dir`` -- never a machine-local temporary fold
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.  Raises when
-    neither is set: writing scratch data to a node-local folder would not survive the loss
-    of an executor.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.  When neither
+    is set and the session runs on a single machine (a ``local`` master), a fresh folder is
+    created and set as the checkpoint directory.  On a cluster it raises instead: scratch
+    data in a node-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowtable-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir "
