@@ -28,6 +28,13 @@ from pyspark.sql.types import StructType
 from flowtable.operators.windows import assign_windows
 
 
+def _plain(value):
+    """NumPy scalars as Python values (None for missing), so keys compare and print simply."""
+    if value is None or (isinstance(value, float) and np.isnan(value)):
+        return None
+    return value.item() if isinstance(value, np.generic) else value
+
+
 def apply_by_runs(df: DataFrame, group_cols: list[str], order_cols: list[str],
                   fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | None], schema: StructType | str,
                   flush_rows: int = 50_000) -> DataFrame:
@@ -75,8 +82,9 @@ def apply_by_runs(df: DataFrame, group_cols: list[str], order_cols: list[str],
             hashes = pd.util.hash_pandas_object(batch[group_cols], index=False).to_numpy()
             starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
             ends = np.r_[starts[1:], len(batch)]
+            key_arrays = [batch[c].to_numpy() for c in group_cols]
             for s, e in zip(starts, ends):
-                key = tuple(batch[c].iat[s] for c in group_cols)
+                key = tuple(_plain(arr[s]) for arr in key_arrays)
                 if pieces and key == cur_key:
                     pieces.append(batch.iloc[s:e])
                     continue
