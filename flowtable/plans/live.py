@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable import session
+from flowtable.functions.text import ASCII_WHITESPACE
 from flowtable.streaming import delivery
 from flowtable.streaming import windows as stream_windows
 from flowtable.streaming.extensions import register_source
@@ -94,3 +95,19 @@ def stream_late_event_side_output(spark: SparkSession, base_dir: str, delay_ms:
     classifier = stream_lateness.LateClassifier(root, "seq", "ev_ms", size_ms, delay_ms, lateness_ms)
     delivery.drain(stream_lateness.start_late_classifier(events, classifier, f"{root}/checkpoint"))
     return stream_lateness.read_classified(spark, root)
+
+
+def stream_sql_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of the text topic written as SQL text over a view of the log stream; the
+    streaming query runs in update mode and the final count of every word is returned."""
+    session.configure(spark)
+    root = session.work_dir(spark, "stream_sql_word_count")
+    log = _table_stream(spark, base_dir, "msg_log", delivery.LOG_SCHEMA)
+    log.createOrReplaceTempView("log_stream")
+    counts = spark.sql(
+        "SELECT word, count(*) AS count FROM ("
+        "  SELECT explode(filter(split(payload, :whitespace), t -> t != '')) AS word"
+        "  FROM log_stream WHERE topic = 'lines.raw') GROUP BY word",
+        args={"whitespace": ASCII_WHITESPACE})
+    delivery.drain(stream_windows.start_epoch_sink(counts, f"{root}/out", f"{root}/checkpoint", "update"))
+    return stream_windows.latest_rows(spark, f"{root}/out", "word string, count bigint", ["word"])

@@ -25,3 +25,8 @@ def test_stream_late_classification_equals_batch_for_ordered_arrival(spark, orac
     from flowtable.plans import events
     # The table file is in seq order, so arrival order equals seq order.
     assert_same_rows(live.stream_late_event_side_output(spark, SF), oracle, events.LATE_EVENT_STATUS_SQL)
+
+
+def test_stream_sql_over_a_view_equals_batch(spark, oracle):
+    from flowtable.plans import streams
+    assert_same_rows(live.stream_sql_word_count(spark, SF), oracle, streams.TOTALS_SQL)
