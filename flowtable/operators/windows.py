@@ -21,8 +21,10 @@ def window_starts(ms: Column, size_ms: int, slide_ms: int, offset_ms: int = 0) -
         raise ValueError("size and slide must be positive")
     last = floor_to(ms, slide_ms, offset_ms)
     first = floor_to(ms - F.lit(size_ms) + F.lit(slide_ms), slide_ms, offset_ms)
-    # sequence(first, last, slide) lists every start s with s <= ms < s + size.
-    return F.sequence(first, last, F.lit(slide_ms).cast("long"))
+    # sequence(first, last, slide) lists every start s with s <= ms < s + size; when the
+    # size is below the slide, a row in a gap between windows has none.
+    return F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("long"))).otherwise(
+        F.array().cast("array<bigint>"))
 
 
 def assign_windows(df: DataFrame, time_col: str, size_ms: int, slide_ms: int | None = None,
