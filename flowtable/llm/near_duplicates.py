@@ -23,6 +23,7 @@ from flowtable.llm.words import NON_SPACE, hash_words, mix, shingle_sets, text_s
 BANDS, BAND_REGISTERS = 30, 5
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
+FILTER_BITS = 1 << 25
 #: How far below the threshold an estimate may lie before its pair is dropped unchecked:
 #: five standard deviations of the estimate at a similarity of 0.8.
 SLACK = 5 * (0.8 * 0.2 / REGISTERS) ** 0.5
@@ -123,6 +124,21 @@ def _linked(percent: int):
     return run
 
 
+def _needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts that ``pairs`` name, and a few others, without shuffling any text.
+
+    The ids set bits of a bitmap of ``FILTER_BITS`` bits, whatever their number, which is
+    small enough to be sent to all tasks; joins on the ids drop what passes by accident.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    part, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bitmap = (pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id")))
+              .groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("part", part).join(F.broadcast(bitmap), "part")
+            .where(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0).select("id", "text"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     ends = [sets.select(F.col("id").alias(e), F.col("n_shingles").alias(f"n_{e}"),
@@ -130,8 +146,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     sized = (pairs.join(ends[0], "a").join(ends[1], "b")
              .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
     likely = saved(sized.mapInArrow(_likely(percent), pairs.select("a", "b").schema), "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = saved(texts.join(needed, "id", "left_semi").mapInArrow(
+    full = saved(_needed(texts, likely).mapInArrow(
         _set_bytes(words), f"id {texts.schema['id'].dataType.simpleString()}, shingles binary"), "shingle-sets")
     both = (likely.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
             .join(full.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a"))
@@ -139,7 +154,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          words: int = 5, percent: int = 80) -> DataFrame:
+                          words: int = 5, percent: int = 80, rounds: int = 2) -> DataFrame:
     """Group documents that a chain of near-duplicate links connects.
 
     Two documents are linked when their sets of lower-cased (A to Z) runs of ``words`` words
@@ -149,10 +164,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Equal sets collapse into one before any comparison.  In every bucket of equal bands, all
     members are compared with one leader, the member that meets the most others anywhere, so
-    work grows with the members and not with their pairs.  Buckets that still hold several
-    groups then get a next leader from outside the groups that have led, until a round finds
-    no new link.  A document can only be missed if, in every bucket it shares with a similar
-    one, others led in all rounds and none of them is similar enough to both.
+    work grows with the members and not with their pairs.  In the next of the ``rounds``, buckets
+    that still hold several groups get a leader from outside the groups that have led.  A link
+    can only be missed if, in every bucket that its documents share, others led in all rounds
+    and none of those is similar enough to both.
 
     A null or wordless text has an empty set and is linked with nothing.  Rows that share an
     id are judged by their own texts.  A row with a null id joins the group of its copies
@@ -179,8 +194,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = saved(members.select("id", "band").join(meets, "id")
                     .withColumns({"component": F.col("id"), "led": F.lit(False)}), "ranked-members")
 
-    tested = links = groups = None
-    while True:
+    tested = links = None
+    for turn in range(rounds):
         leaders = saved(members.where("NOT led").groupBy("band").agg(
             F.max_by(F.struct("id", "component"), F.struct("meets", "id")).alias("leader")), "leaders")
         pairs = (members.join(leaders, "band").where("component <> leader.component")
@@ -188,10 +203,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.unionAll(pairs)
         found = _verified(pairs, sets, texts, words, percent)
-        if groups is not None and found.isEmpty():
-            break
         links = found if links is None else links.unionAll(found)
         groups = saved(connected_components(links), "groups")
+        if turn == rounds - 1:
+            break
         # Next round: leaders from outside the groups that have led, in an order of each bucket's own.
         named = groups.withColumnRenamed("node", "id")
         led = leaders.select("band", "leader.id").join(named, "id", "left").select(
