@@ -116,7 +116,7 @@ def shingle_sets(hashes: np.ndarray, starts: np.ndarray, words: int) -> tuple[np
     """
     n = len(hashes)
     runs = np.zeros(n, dtype=_U)
-    for k in range(words):
+    for k in range(min(words, n)):
         runs[:n - k or None] += (hashes[k:] if k else hashes) * _U(pow(_BASE, k + 1, 1 << 64))
     sets, sizes = [], np.zeros(len(starts), dtype=np.int64)
     for i, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
