@@ -115,7 +115,7 @@ class BytePairs:
 class Remembered(dict):
     """Results of ``make`` by short string key; emptied when it holds ``limit`` of them."""
 
-    def __init__(self, make, limit: int = 1 << 19, longest: int = 48):
+    def __init__(self, make, limit: int = 300_000, longest: int = 48):
         self.make, self.limit, self.longest = make, limit, longest
 
     def __missing__(self, key: str):

@@ -124,17 +124,16 @@ def main_text(html: str) -> str:
         else:
             common = sum(w.strip(".,;:!?").lower() in FUNCTION_WORDS for w in words) / len(words)
             labels.append(True if common >= LEAST_FUNCTION_WORDS else None if len(words) < LONG_BLOCK else False)
-    # Open blocks take the label of the nearest decided ones before and after them, headlines
-    # that of the one after.  Where these differ or there are none, blocks of an article are
-    # text and others aren't.
+    # Open blocks take the label of the nearest decided one before them, headlines that of the
+    # one after, or else of the other neighbour.  In an article they are text.
     kept, before = [], None
     after: list[bool | None] = [None] * len(blocks)
     for i in range(len(blocks) - 2, -1, -1):
         after[i] = labels[i + 1] if labels[i + 1] is not None else after[i + 1]
     for (text, _, place, tag), label, following in zip(blocks, labels, after):
         if label is None:
-            near = {following if re.fullmatch("h[1-6]", tag) else before, following} - {None}
-            label = near.pop() if len(near) == 1 and place != "article" else place == "article"
+            near = (following, before) if re.fullmatch("h[1-6]", tag) else (before, following)
+            label = place == "article" or next((n for n in near if n is not None), False)
         else:
             before = label
         if label:

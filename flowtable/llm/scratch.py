@@ -19,7 +19,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession, megabytes: int = 8) -> None:
+def small_batches(spark: SparkSession, megabytes: int = 4) -> None:
     """Send rows to Python workers in batches of about ``megabytes`` at most (one row at
     least), so that batches of long texts still fit beside the executor's heap."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
