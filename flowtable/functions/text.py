@@ -41,4 +41,21 @@ def fields(line: Column) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return, as a line reader splitting at LF leaves it."""
-    return F.regexp_replace(line, "\\r$", "")
+    return F.regexp_replace(line, "\\r\\z", "")
+
+
+def strip_space(text: Column) -> Column:
+    """``text`` without the Unicode white space at both ends."""
+    return F.regexp_replace(text, "^\\p{IsWhite_Space}+|\\p{IsWhite_Space}+\\z", "")
+
+
+def fold_case(text: Column) -> Column:
+    """Unicode simple case folding: each character's upper case in lower case where that is one
+    character, else its own lower case."""
+    def fold(c: Column) -> Column:
+        upper = F.upper(c)
+        # The substring keeps the optimizer from reading lower(upper(c)) as lower(c).
+        return F.when(F.length(upper) == 1, F.lower(F.substring(upper, 1, 1))).otherwise(F.lower(c))
+
+    folded = F.transform(F.split(text, ""), fold)
+    return F.when(text.rlike("^[\\x00-\\x7F]*\\z"), F.lower(text)).otherwise(F.array_join(folded, ""))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from flowtable.functions.text import fields
 
 # Integer: optional minus and ASCII digits (range is checked with a 64-bit cast).
-INTEGER_PATTERN = "^-?[0-9]+$"
+INTEGER_PATTERN = "^-?[0-9]+\\z"
 # Number: an integer with an optional dot followed by digits.
-NUMBER_PATTERN = "^-?[0-9]+([.][0-9]+)?$"
+NUMBER_PATTERN = "^-?[0-9]+([.][0-9]+)?\\z"
 
 # Layout per feed: (field count, {1-based position: "int" | "num"}).
 FEED_LAYOUTS = {
@@ -27,7 +27,7 @@ def is_integer(c: Column) -> Column:
 
 
 def is_number(c: Column) -> Column:
-    return c.rlike(NUMBER_PATTERN)
+    return c.rlike(NUMBER_PATTERN) & F.substring_index(c, ".", 1).try_cast("bigint").isNotNull()
 
 
 def parse_feed_lines(lines: DataFrame, feed_col: str = "feed", line_col: str = "line") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable import session
+from flowtable.functions.text import strip_space
 from flowtable.operators import relational
 from flowtable.tables import current_accounts, read_table
 
@@ -159,7 +160,7 @@ def account_cube(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_profile_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display columns computed from the current accounts."""
     cur = _current(spark, base_dir)
-    name = F.trim("username")
+    name = strip_space(F.col("username"))
     return cur.select(
         "user_id",
         F.when(F.col("username").isNotNull(), F.substring_index(name, " ", 1)).alias("first_name"),
@@ -246,7 +247,7 @@ def dept_course_cross_join(spark: SparkSession, base_dir: str) -> DataFrame:
     depts = (read_table(spark, base_dir, "accounts").where(F.col("dept").isNotNull())
              .select("dept").distinct())
     courses = (read_table(spark, base_dir, "course_scores")
-               .select(F.lower(F.trim("course")).alias("course")).distinct())
+               .select(F.lower(strip_space(F.col("course"))).alias("course")).distinct())
     return relational.grid(depts, courses)
 
 
@@ -254,7 +255,7 @@ def _best_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     session.configure(spark)
     scores = read_table(spark, base_dir, "course_scores")
     return relational.pivot_best(
-        scores.select("student_id", F.lower(F.trim("course")).alias("course"), "score")
+        scores.select("student_id", F.lower(strip_space(F.col("course"))).alias("course"), "score")
         .where(F.col("score").between(0, 100)),
         "student_id", "course", "score", LISTED_COURSES)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable import session
+from flowtable.functions.text import fold_case
 from flowtable.operators import records, relational
 from flowtable.operators.history import running_history
 from flowtable.operators.scan import Running, running
@@ -246,9 +247,9 @@ def login_address_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag logins whose address differs, ignoring case, from the key's previous login."""
     logins = _logins(spark, base_dir, ["login_id", "user_id", "name", "address"])
     prev = running(logins, ["user_id", "name"], "login_id",
-                   [Running("_prev", "last", F.struct(F.lower("address").alias("a")), inclusive=False)])
+                   [Running("_prev", "last", F.struct(fold_case(F.col("address")).alias("a")), inclusive=False)])
     status = (F.when(F.col("_prev").isNull(), "ok")
-              .when(F.lower("address").eqNullSafe(F.col("_prev.a")), "ok")
+              .when(fold_case(F.col("address")).eqNullSafe(F.col("_prev.a")), "ok")
               .otherwise("error"))
     return prev.select("login_id", "user_id", "name", "address", status.alias("status"))
 
@@ -279,7 +280,12 @@ def feed_line_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dept_running_avg_salary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per valid staff line, its department's running average salary in line order."""
-    staff = records.feed_records(_feed(spark, base_dir, "staff"), "staff")
+    f = F.col("fields")
+    # A staff line needs four fields, an id of any length and a salary.
+    staff = (_feed(spark, base_dir, "staff")
+             .where((F.size(f) == 4) & F.get(f, F.lit(0)).rlike(records.INTEGER_PATTERN)
+                    & F.get(f, F.lit(3)).rlike(records.NUMBER_PATTERN))
+             .select("line_id", F.get(f, F.lit(2)).alias("dept"), F.get(f, F.lit(3)).cast("double").alias("salary")))
     r = running(staff, ["dept"], "line_id", [Running("_n", "count", F.col("salary")),
                                              Running("_s", "sum", F.col("salary"))])
     return r.select("line_id", "dept", "salary", (F.col("_s") / F.col("_n")).alias("avg_salary"))

@@ -13,6 +13,8 @@ from flowtable.sources.files import read_json_lines, read_whole_files
 from flowtable.tables import read_table
 
 ACCOUNT_COLUMNS = ["user_id", "username", "sex", "age", "dept", "salary", "birthday", "city", "updated_at"]
+# What schema inference gives the columns that aren't text, for files where one is null throughout.
+JSON_TYPES = {"sex": "boolean", "age": "bigint", "salary": "double"}
 
 
 def json_users_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def json_users_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     back = read_json_lines(spark, out)
     missing = [c for c in ACCOUNT_COLUMNS if c not in back.columns]
     for c in missing:
-        back = back.withColumn(c, F.lit(None).cast("string"))
+        back = back.withColumn(c, F.lit(None).cast(JSON_TYPES.get(c, "string")))
     return back.select(*ACCOUNT_COLUMNS)
 
 

@@ -65,8 +65,11 @@ def decode_user_payloads(records: DataFrame, payload_col: str = "payload") -> Da
     text; missing members count as null and unknown members are ignored.  Parsing uses the
     variant type, so JSON types are checked without a Python round trip.
     """
-    is_object = F.coalesce(F.expr(f"schema_of_variant(try_parse_json({payload_col}))").startswith("OBJECT<"),
-                           F.lit(False))
+    # The parser stops after one value; text behind it breaks the payload as a list's or object's member.
+    whole = F.expr(f"try_parse_json('[' || {payload_col} || ']') IS NOT NULL AND "
+                   f"try_parse_json('{{\"a\":' || {payload_col} || '}}') IS NOT NULL")
+    is_object = whole & F.coalesce(
+        F.expr(f"schema_of_variant(try_parse_json({payload_col}))").startswith("OBJECT<"), F.lit(False))
 
     def kind(path: str) -> Column:
         return F.expr(f"schema_of_variant(variant_get(try_parse_json({payload_col}), '{path}'))")

@@ -5,7 +5,7 @@ caller-written writer.
   ``applyInPandasWithState``; the state (any picklable value) lives in Spark's state store
   and therefore in the query checkpoint.  Rows of a key inside one micro-batch are sorted by
   the order column before the step sees them.
-* ``TableSliceSource`` is a Python data source that serves the rows of a Parquet file as a
+* ``TableSliceSource`` is a Python data source that serves the rows of a Parquet table as a
   stream, a fixed number of rows per micro-batch, each micro-batch split into parallel
   row-range partitions (one partition gives a serial source).
 * ``RowFileWriter`` is a writer with the open / process / close life cycle of
@@ -52,54 +52,78 @@ def start_step_stream(stream: DataFrame, keys: list[str], order_col: str,
     return writer.start()
 
 
+#: A partition of the table source has at most so many rows.
+ROWS_PER_PARTITION = 250_000
+
+
 class RowRange(InputPartition):
-    def __init__(self, start: int, end: int):
+    """Rows ``start`` to ``end - 1`` of one file."""
+
+    def __init__(self, file: str, start: int, end: int):
+        self.file = file
         self.start = start
         self.end = end
 
 
-def _read_rows(path: str, start: int, end: int) -> Iterator:
-    import pyarrow.parquet as pq
+class _Table:
+    """The Parquet files of a table, a single file or a folder, as one run of rows."""
 
-    pf = pq.ParquetFile(path)
-    offset = 0
-    for rg in range(pf.metadata.num_row_groups):
-        n = pf.metadata.row_group(rg).num_rows
-        lo, hi = max(start, offset), min(end, offset + n)
-        if lo < hi:
-            table = pf.read_row_group(rg).slice(lo - offset, hi - lo)
-            yield from table.to_batches()
-        offset += n
+    def __init__(self, options: dict):
+        import pyarrow.dataset as ds
+        import pyarrow.fs as pafs
 
+        path = options["path"].replace("file://", "", 1)
+        self.fs, base = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+        self.parts = int(options.get("partitions", "1"))
+        self.files = [(f.path, f.metadata.num_rows)
+                      for f in sorted(ds.dataset(base, filesystem=self.fs, format="parquet").get_fragments(), key=lambda f: f.path)]
+        self.rows = sum(n for _, n in self.files)
+
+    def ranges(self, start: int, end: int) -> list[RowRange]:
+        """Rows ``start`` to ``end - 1`` of the table, in pieces that never span two files."""
+        step = max(1, min(ROWS_PER_PARTITION, -(-(end - start) // max(1, self.parts))))
+        out, first = [], 0
+        for file, n in self.files:
+            low, high = max(start, first), min(end, first + n)
+            out += [RowRange(file, s - first, min(high, s + step) - first) for s in range(low, high, step)]
+            first += n
+        return out
+
+    def read(self, part: RowRange) -> Iterator:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
 
-def _split(start: int, end: int, parts: int) -> list[RowRange]:
-    parts = max(1, parts)
-    step = max(1, -(-(end - start) // parts))
-    return [RowRange(s, min(end, s + step)) for s in range(start, end, step)]
+        with self.fs.open_input_file(part.file) as source:
+            pf = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+            # Some writers leave out that instants are UTC; the stream needs it.
+            schema = pa.schema([pa.field(f.name, pa.timestamp("us", "UTC")) if pa.types.is_timestamp(f.type) else f
+                                for f in pf.schema_arrow])
+            offset = 0
+            for group in range(pf.metadata.num_row_groups):
+                n = pf.metadata.row_group(group).num_rows
+                low, high = max(part.start, offset), min(part.end, offset + n)
+                if low < high:
+                    yield from pf.read_row_group(group).slice(low - offset, high - low).cast(schema).to_batches()
+                offset += n
 
 
 class _SliceReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.path = options["path"]
-        self.parts = int(options.get("partitions", "1"))
+        self.options = dict(options)
 
     def partitions(self):
-        import pyarrow.parquet as pq
-
-        return _split(0, pq.ParquetFile(self.path).metadata.num_rows, self.parts)
+        table = _Table(self.options)
+        return table.ranges(0, table.rows)
 
     def read(self, partition: RowRange):
-        yield from _read_rows(self.path, partition.start, partition.end)
+        yield from _Table(self.options).read(partition)
 
 
 class _SliceStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        import pyarrow.parquet as pq
-
-        self.path = options["path"]
-        self.parts = int(options.get("partitions", "1"))
+        self.options = dict(options)
         self.rows_per_batch = int(options.get("rowsPerBatch", "100000"))
-        self.total = pq.ParquetFile(self.path).metadata.num_rows
+        self.total = _Table(self.options).rows
         self.current = 0
 
     def initialOffset(self) -> dict:
@@ -111,10 +135,10 @@ class _SliceStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         self.current = max(self.current, end["row"])
-        return _split(start["row"], end["row"], self.parts)
+        return _Table(self.options).ranges(start["row"], end["row"])
 
     def read(self, partition: RowRange):
-        yield from _read_rows(self.path, partition.start, partition.end)
+        yield from _Table(self.options).read(partition)
 
     def commit(self, end: dict) -> None:
         return None
@@ -133,7 +157,9 @@ def register_source(spark) -> None:
 
 
 class TableSliceSource(DataSource):
-    """Rows of one Parquet file; options: ``path``, ``partitions``, ``rowsPerBatch``.
+    """Rows of a Parquet table, one file or a folder of them, in order of file name and place.
+
+    Options: ``path``, ``partitions`` (at least so many for each batch) and ``rowsPerBatch``.
 
     The caller declares the schema with ``.schema(...)`` on the reader.
     """
