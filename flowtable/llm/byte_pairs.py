@@ -113,15 +113,23 @@ class BytePairs:
 
 
 class Remembered(dict):
-    """Results of ``make`` by short string key; emptied when it holds ``limit`` of them."""
+    """Results of ``make`` by short string key.
 
-    def __init__(self, make, limit: int = 300_000, longest: int = 48):
+    When it holds ``limit`` of them it starts anew, and takes over those of the last
+    ``limit`` that are asked for again, so frequent keys stay and memory is bounded.
+    """
+
+    def __init__(self, make, limit: int = 250_000, longest: int = 48):
         self.make, self.limit, self.longest = make, limit, longest
+        self.earlier: dict = {}
 
     def __missing__(self, key: str):
-        value = self.make(key)
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= self.longest:
             if len(self) >= self.limit:
+                self.earlier = dict(self)
                 self.clear()
             self[key] = value
         return value
