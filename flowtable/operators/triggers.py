@@ -12,12 +12,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, chunk_width, running
+from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, chunk_cuts, running
 
 
-def _position_and_sums(df, keys, order_col, value_col, extra=(), bounds=None):
+def _position_and_sums(df, keys, order_col, value_col, extra=(), cuts=None):
     specs = [Running("_pos", "count", F.lit(1)), Running("_sum", "sum", F.col(value_col)), *extra]
-    return running(df, keys, order_col, specs, bounds=bounds)
+    return running(df, keys, order_col, specs, cuts=cuts)
 
 
 def count_trigger(df: DataFrame, keys: list[str], order_col: str, value_col: str, n: int) -> DataFrame:
@@ -42,21 +42,18 @@ def evicting_count_trigger(df: DataFrame, keys: list[str], order_col: str, value
     extra = [Running("_keep_n", "count", F.when(~F.col("_match"), F.lit(1))),
              Running("_keep_sum", "sum", F.when(~F.col("_match"), F.col(value_col)))]
     r = _position_and_sums(tagged, keys, order_col, value_col, extra)
-    fired = r.where(F.col("_pos") % n == 0).select(
-        *keys, (F.col("_pos") / n).cast("long").alias("firing_no"),
-        F.col("_keep_n").alias("events"), F.col("_keep_sum").alias("val_sum"))
     if not after_firing:
-        return fired
-    group = F.floor((F.col("_pos") - 1) / n).cast("long") + 1
-    shown = (r.where(F.col("_match")).groupBy(*keys, group.alias("firing_no"))
-             .agg(F.count(F.lit(1)).alias("_m_n"), F.sum(value_col).alias("_m_sum")))
-    joined = fired.join(shown, [*keys, "firing_no"], "left")
-    total = (F.when(F.col("val_sum").isNull(), F.col("_m_sum"))
-             .when(F.col("_m_sum").isNull(), F.col("val_sum"))
-             .otherwise(F.col("val_sum") + F.col("_m_sum")))
-    return joined.select(*keys, "firing_no",
-                         (F.col("events") + F.coalesce(F.col("_m_n"), F.lit(0))).alias("events"),
-                         total.alias("val_sum"))
+        return r.where(F.col("_pos") % n == 0).select(
+            *keys, (F.col("_pos") / n).cast("long").alias("firing_no"),
+            F.col("_keep_n").alias("events"), F.col("_keep_sum").alias("val_sum"))
+    # One group per firing: its last row, the n-th, holds the totals of the rows that stay.
+    fires = F.col("_pos") % n == 0
+    panes = r.groupBy(*keys, F.floor((F.col("_pos") - 1) / n + 1).cast("long").alias("firing_no")).agg(
+        F.max(F.when(fires, F.col("_keep_n"))).alias("_n"), F.max(F.when(fires, F.col("_keep_sum"))).alias("_sum"),
+        F.count_if("_match").alias("_m_n"), F.sum(F.when(F.col("_match"), F.col(value_col))).alias("_m_sum"))
+    total = F.coalesce(F.col("_sum") + F.col("_m_sum"), "_sum", "_m_sum")
+    return panes.where("_n IS NOT NULL").select(
+        *keys, "firing_no", (F.col("_n") + F.col("_m_n")).alias("events"), total.alias("val_sum"))
 
 
 def _next_firing(vals: np.ndarray, start: int, anchor: float, threshold: float) -> int:
@@ -112,7 +109,7 @@ def _fold_sorted(keys: list[str], order_col: str, value_col: str, threshold: flo
 
 
 def delta_firings(df: DataFrame, keys: list[str], order_col: str, value_col: str,
-                  threshold: float, bounds: tuple[int, int] | None = None) -> DataFrame:
+                  threshold: float, cuts: list[float] | None = None) -> DataFrame:
     """``keys, firing_no, order`` of the rows where ``value - anchor > threshold``.
 
     The key's first row is the anchor and never fires; a firing row becomes the anchor.
@@ -125,7 +122,7 @@ def delta_firings(df: DataFrame, keys: list[str], order_col: str, value_col: str
         raise ValueError("threshold must be >= 0")
     rows = df.where(F.col(value_col).isNotNull()).select(*keys, order_col, value_col)
     scanned = running(rows, keys, order_col,
-                      [Running("_prev_max", "max", F.col(value_col), inclusive=False)], bounds=bounds)
+                      [Running("_prev_max", "max", F.col(value_col), inclusive=False)], cuts=cuts)
     candidates = scanned.where(F.col("_prev_max").isNull() | (F.col(value_col) > F.col("_prev_max")))
     types = dict(df.dtypes)
     schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["firing_no bigint", f"{order_col} {types[order_col]}"])
@@ -142,16 +139,16 @@ def delta_trigger(df: DataFrame, keys: list[str], order_col: str, value_col: str
     only the rows after the previous firing.
     """
     rows = df.where(F.col(value_col).isNotNull()).select(*keys, order_col, value_col)
-    bounds = chunk_width(rows, order_col, DEFAULT_ROWS_PER_CHUNK)
-    fires = delta_firings(rows, keys, order_col, value_col, threshold, bounds)
+    cuts = chunk_cuts(rows, order_col, DEFAULT_ROWS_PER_CHUNK)
+    fires = delta_firings(rows, keys, order_col, value_col, threshold, cuts)
     if not purge:
-        r = _position_and_sums(rows, keys, order_col, value_col, bounds=bounds)
+        r = _position_and_sums(rows, keys, order_col, value_col, cuts=cuts)
         joined = r.join(fires, [*keys, order_col], "inner")
         return joined.select(*keys, "firing_no", order_col, F.col("_pos").alias("pane_rows"),
                              F.col("_sum").alias("pane_sum"))
     marked = rows.join(fires.withColumn("_fired", F.lit(1)), [*keys, order_col], "left")
     paned = running(marked, keys, order_col, [Running("_pane", "count", F.col("_fired"), inclusive=False)],
-                    bounds=bounds)
+                    cuts=cuts)
     panes = (paned.groupBy(*keys, (F.col("_pane") + 1).alias("firing_no"))
              .agg(F.count(F.lit(1)).alias("pane_rows"), F.sum(value_col).alias("pane_sum")))
     return fires.join(panes, [*keys, "firing_no"], "inner").select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtable.functions.time import floor_to, ms_to_ts
-from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, chunk_width
+from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, chunk_cuts, chunk_order, with_place
 
 
 def window_starts(ms: Column, size_ms: int, slide_ms: int, offset_ms: int = 0) -> Column:
@@ -69,27 +69,24 @@ def session_ids(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
     window per key decides whether the chunk's first row opens a session and how many
     sessions earlier chunks opened.
     """
-    origin, width = chunk_width(df, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     t = F.col(time_col)
-    tagged = df.withColumn("_chunk", F.floor((t - F.lit(origin)) / F.lit(width)).cast("long"))
-    inner = Window.partitionBy(*keys, "_chunk").orderBy(time_col)
+    tagged = with_place(df, keys, time_col, chunk_cuts(df, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK))
+    inner = Window.partitionBy("_place").orderBy(time_col)
     prev_in = F.lag(time_col).over(inner)
     flagged = tagged.withColumn("_gap", F.when(prev_in.isNotNull() & (t - prev_in > gap_ms), 1).otherwise(0))
     flagged = flagged.withColumn("_run", F.sum("_gap").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
 
-    per_chunk = flagged.groupBy(*keys, "_chunk").agg(
+    per_chunk = flagged.groupBy("_place").agg(
         F.min(time_col).alias("_first_t"), F.max(time_col).alias("_last_t"), F.sum("_gap").alias("_gaps"))
-    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    by_chunk = chunk_order(keys)
     prev_last = F.lag("_last_t").over(by_chunk)
     opens = F.when(prev_last.isNull() | (F.col("_first_t") - prev_last > gap_ms), 1).otherwise(0)
     chunks = per_chunk.withColumn("_opens", opens)
     chunks = chunks.withColumn("_before", F.coalesce(
         F.sum(F.col("_opens") + F.col("_gaps")).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0))).select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
-                          F.col("_chunk").alias("_cchunk"), "_opens", "_before")
+        F.lit(0))).select("_place", "_opens", "_before")
 
-    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)] + [F.col("_chunk") == F.col("_cchunk")]
-    joined = flagged.join(chunks, cond, "inner")
+    joined = flagged.join(chunks, "_place")
     session = (F.col("_before") + F.col("_opens") + F.col("_run")).cast("long")
     return joined.select(*df.columns, session.alias("_session"))
 

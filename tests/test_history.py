@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from flowtable.operators.history import running_history
+from flowtable.operators.history import carried_values, running_history
+from flowtable.operators.scan import chunk_cuts, with_place
 from tests.conftest import rows_of_spark
 
 
@@ -33,3 +34,12 @@ def test_example_moves_repeat_to_front(spark):
     df = spark.createDataFrame([(1, "u", "p1"), (2, "u", "p2"), (3, "u", "p1")], "line_id long, user string, value string")
     got = sorted((r[0], r[3]) for r in rows_of_spark(running_history(df, "user", "line_id", "value", 1)))
     assert got == [(1, ("p1",)), (2, ("p2", "p1")), (3, ("p1", "p2"))]
+
+
+def test_values_are_carried_only_where_their_user_has_rows(spark):
+    """A user seen at the start and the end does not pay for the chunks in between."""
+    rows = [(0, "rare", "x"), *[(i, "busy", "y") for i in range(1, 200)], (200, "rare", "z")]
+    df = spark.createDataFrame(rows, "line_id long, user string, value string")
+    tagged = with_place(df, ["user"], "line_id", chunk_cuts(df, "line_id", 10))
+    carried = carried_values(tagged, "line_id", "value").where("_place.k0 = 'rare'").collect()
+    assert [(r["value"], r["last"]) for r in carried] == [("x", 0)]

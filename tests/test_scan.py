@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flowtable.operators.scan import Running, running
+from flowtable.operators.scan import Running, chunk_cuts, running, with_place
 from flowtable.operators.windows import session_ids
 from tests.conftest import assert_rows_close, rows_of_spark
 
@@ -61,3 +61,31 @@ def test_sessions_across_chunks(spark, chunk):
     sess = sorted(rows_of_spark(got.select("k", "t", "_session")))
     assert sess == [("a", 0, 1), ("a", 2000, 1), ("a", 5000, 2), ("a", 5000, 2), ("a", 7000, 2),
                     ("b", 0, 1), ("b", 2001, 2)]
+
+
+def test_rows_of_a_scan_move_once(spark):
+    """With every join planned as a shuffle join, the rows themselves pass one exchange; the
+    others hold the small table of chunks."""
+    df = spark.createDataFrame(_rows(200, 1), "seq long, k string, v double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = running(df, ["k"], "seq", [Running("s", "sum", F.col("v"))], rows_per_chunk=50)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for the rows; partial aggregates by place, chunks by key and carried values by place.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_chunks_stay_even_beside_a_stray_value(spark):
+    df = spark.range(1000).union(spark.createDataFrame([(10 ** 15,)], "id long"))
+    placed = with_place(df, [], "id", chunk_cuts(df, "id", 100))
+    sizes = [r["count"] for r in placed.groupBy("_place").count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 150
+
+
+def test_rows_without_an_order_value_come_first(spark):
+    df = spark.createDataFrame([(None, 1), (1, 2), (2, 4), (3, 8)], "seq long, v long")
+    got = running(df, [], "seq", [Running("s", "sum", F.col("v"))], rows_per_chunk=1)
+    assert sorted(r["s"] for r in got.collect()) == [1, 3, 7, 15]
