@@ -1,36 +1,11 @@
-"""Relational helpers that need more than one Spark call: size-checked broadcast lookups,
-top-k with ranks, best-value pivots and combination grids."""
+"""Relational helpers that need more than one Spark call: top-k with ranks, best-value
+pivots and rankings."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap for a large side.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
-    """Join a (usually small) lookup table, broadcasting it only when its size is proven
-    to be within ``max_rows``; otherwise the join is planned as a shuffle join.
-
-    ``bound`` is a DataFrame with at least as many rows as ``lookup`` that is cheaper to
-    count -- typically the plain scan a derived lookup is computed from -- so the check
-    does not compute the lookup twice.
-    """
-    if fits_broadcast(lookup if bound is None else bound, max_rows):
-        return facts.join(F.broadcast(lookup), on, how)
-    return facts.join(lookup, on, how)
-
 
 def top_k(df: DataFrame, k: int, order: list[Column], cols: list[str],
           rank_col: str = "rank") -> DataFrame:
@@ -56,17 +31,6 @@ def pivot_best(df: DataFrame, key: str, pivot_col: str, value_col: str,
     return listed.groupBy(key).pivot(pivot_col, values).agg(F.max(value_col))
 
 
-def grid(left: DataFrame, right: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Every combination of the rows of two de-duplicated value lists.
-
-    The right list is broadcast when its size is proven small; the output size is the
-    product of both sides by definition.
-    """
-    if fits_broadcast(right, max_rows):
-        return left.crossJoin(F.broadcast(right))
-    return left.crossJoin(right)
-
-
 def rank_by_value(df: DataFrame, key: str, value: str, tiebreak: str, range_width: float | None = None) -> DataFrame:
     """Rank rows within ``key`` by ``value`` descending, then ``tiebreak`` ascending.
 

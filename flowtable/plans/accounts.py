@@ -248,7 +248,7 @@ def dept_course_cross_join(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("dept").distinct())
     courses = (read_table(spark, base_dir, "course_scores")
                .select(F.lower(strip_space(F.col("course"))).alias("course")).distinct())
-    return relational.grid(depts, courses)
+    return depts.crossJoin(courses)
 
 
 def _best_scores(spark: SparkSession, base_dir: str) -> DataFrame:

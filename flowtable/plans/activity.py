@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtable import session
 from flowtable.functions.text import fold_case
-from flowtable.operators import records, relational
+from flowtable.operators import records
 from flowtable.operators.history import running_history
 from flowtable.operators.scan import Running, running
 from flowtable.tables import distinct_by, read_table
@@ -161,12 +161,12 @@ def _distinct_requests(spark, base_dir, cols, with_user=False):
 def request_blocklist_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests of users not on the block list (rows with no user are kept).
 
-    The block list is loaded once as a small lookup table and applied with an anti join,
-    broadcast when its size is proven small.
+    The block list is applied with an anti join; Spark sends it to all tasks where its size
+    in bytes allows.
     """
     blocked = read_table(spark, base_dir, "blocked_users").select("user_id").distinct()
     requests = _requests(spark, base_dir)
-    return relational.lookup_join(requests, blocked, "user_id", "left_anti").select(*requests.columns)
+    return requests.join(blocked, "user_id", "left_anti").select(*requests.columns)
 
 
 def request_dedup_by_user_url(spark: SparkSession, base_dir: str) -> DataFrame:
