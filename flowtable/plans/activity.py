@@ -204,6 +204,40 @@ def union_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return logins.unionByName(requests)
 
 
+USER_ACTIVITY_DAILY_SQL = """
+WITH a AS (
+  SELECT user_id, login_ms AS ms, 'l' AS kind, 0.0 AS spend FROM (SELECT DISTINCT login_id, user_id, login_ms FROM logins)
+  UNION ALL SELECT user_id, req_ms, 'r', 0.0 FROM (SELECT DISTINCT req_id, user_id, req_ms FROM requests)
+  UNION ALL SELECT user_id, ev_ms, 'o', coalesce(item.price * item.num, 0)
+            FROM (SELECT DISTINCT order_id, user_id, ev_ms, item FROM order_events))
+SELECT user_id, CAST(make_timestamp(ms * 1000) AS DATE) AS day, count(*) FILTER (kind = 'l')::BIGINT AS logins,
+       count(*) FILTER (kind = 'r')::BIGINT AS requests, count(*) FILTER (kind = 'o')::BIGINT AS orders,
+       sum(spend)::DOUBLE AS spend, min(ms) AS first_ms, max(ms) AS last_ms
+FROM a WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def user_activity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logins, requests, orders and spend of every user and UTC day with any of them.
+
+    The three inputs are stacked and grouped once, so a busy user is summed before the
+    shuffle and a user known to one input only is kept.
+    """
+    def events(kind: str, rows: DataFrame, ms: str, spend=F.lit(0.0)) -> DataFrame:
+        return rows.select("user_id", F.col(ms).alias("ms"), F.lit(kind).alias("kind"), spend.alias("spend"))
+
+    orders = distinct_by(read_table(spark, base_dir, "order_events").select("order_id", "user_id", "ev_ms", "item")
+                         .where("user_id IS NOT NULL"), ["order_id"])
+    rows = (events("login", _logins(spark, base_dir, ["login_id", "user_id", "login_ms"], with_user=True), "login_ms")
+            .unionAll(events("request", _distinct_requests(spark, base_dir, ["req_id", "user_id", "req_ms"], with_user=True), "req_ms"))
+            .unionAll(events("order", orders, "ev_ms",
+                             F.coalesce(F.col("item.price") * F.col("item.num"), F.lit(0.0)))))
+    day = F.date_from_unix_date(F.floor(F.col("ms") / 86_400_000).cast("int"))
+    return rows.groupBy("user_id", day.alias("day")).agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("login", "request", "order")],
+        F.sum("spend").alias("spend"), F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
+
+
 def cogroup_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, the sorted login IPs and request URLs side by side (empty when absent).
 

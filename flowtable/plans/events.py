@@ -290,6 +290,16 @@ GROUP BY ws
 """
 
 
+LATE_WINDOW_COUNTS_SQL = f"""
+WITH {_CLASSIFIED}
+SELECT epoch_ms(ws) AS window_start, epoch_ms(ws + 5000) AS window_end,
+       count(*) FILTER (earlier = 0 OR wm < ws + 4999)::BIGINT AS on_time,
+       count(*) FILTER (earlier > 0 AND wm >= ws + 4999)::BIGINT AS late
+FROM c WHERE earlier = 0 OR wm < ws + 4999 + 2000
+GROUP BY ws
+"""
+
+
 def watermark_disorder_audit(spark: SparkSession, base_dir: str,
                              delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Per event, the global watermark it met on arrival and its lag behind the newest time."""
@@ -323,6 +333,28 @@ def late_event_side_output(spark: SparkSession, base_dir: str, delay_ms: int = W
     return table.select("seq", ms_to_ts(F.col("_wstart")).alias("window_start"), "status")
 
 
+def count_on_time_and_late(classified: DataFrame, too_late_path: str, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per window, its on-time and its late rows; too-late rows are written to ``too_late_path``.
+
+    ``classified`` has ``_wstart`` and ``status`` from :func:`flowtable.operators.lateness.classify`.
+    """
+    too_late = F.col("status") == "too_late"
+    classified.where(too_late).drop("_wstart").write.parquet(too_late_path)
+    return classified.where(~too_late).groupBy("_wstart").agg(
+        F.count_if(F.col("status") == "on_time").alias("on_time"),
+        F.count_if(F.col("status") == "late").alias("late")).select(
+        ms_to_ts(F.col("_wstart")).alias("window_start"),
+        ms_to_ts(F.col("_wstart") + F.lit(size_ms)).alias("window_end"), "on_time", "late")
+
+
+def late_event_window_counts(spark: SparkSession, base_dir: str, delay_ms: int = WATERMARK_DELAY_MS,
+                             lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
+    """On-time and late events per 5-second window; too-late events go to a side output."""
+    out = session.work_dir(spark, "late_window_counts")
+    _classified(spark, base_dir, delay_ms, lateness_ms).write.parquet(f"{out}/classified")
+    return count_on_time_and_late(spark.read.parquet(f"{out}/classified"), f"{out}/too_late")
+
+
 def allowed_lateness_window_counts(spark: SparkSession, base_dir: str, delay_ms: int = WATERMARK_DELAY_MS,
                                    lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
     """Final window counts of the rows accepted under the allowed lateness."""

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from flowtable import session
 from flowtable.functions.text import space_pieces
 from flowtable.operators import words
+from flowtable.sinks import tables
 from flowtable.sources import msglog
-from flowtable.tables import read_table
+from flowtable.streaming.delivery import LOG_SCHEMA
+from flowtable.tables import read_table, stream_table
 
 TEXT_TOPIC = "lines.raw"
 USER_TOPIC = "user.payload"
@@ -44,6 +46,24 @@ SELECT part_no AS src_part_no, "offset" AS src_offset, msg_key AS key, payload A
 FROM msg_log WHERE topic = 'user.payload' AND (txn_outcome IS NULL OR txn_outcome <> 'abort')
 """
 
+USER_TABLE_SQL = """
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY log_ts, part_no, "offset") AS copy FROM msg_log
+    WHERE topic = 'user.payload' AND (txn_outcome IS NULL OR txn_outcome <> 'abort'))
+  WHERE copy = 1),
+j AS (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM f),
+v AS (
+  SELECT TRY_CAST(doc->>'id' AS INTEGER) AS id, doc->>'username' AS username, (doc->>'birthday')::TIMESTAMPTZ AS birthday,
+         log_ts, part_no, "offset"
+  FROM j WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.id') IN ('UBIGINT', 'BIGINT') AND TRY_CAST(doc->>'id' AS INTEGER) IS NOT NULL
+    AND coalesce(json_type(doc, '$.username'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(doc, '$.birthday'), 'NULL') IN ('VARCHAR', 'NULL'))
+SELECT id, username, birthday, log_ts AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_ts DESC, part_no DESC, "offset" DESC) AS place FROM v)
+WHERE place = 1
+"""
+
 PUBLISH_COUNTS_SQL = """
 SELECT word AS key, count(*)::VARCHAR AS value, 'word-counts' AS topic
 FROM (SELECT unnest(string_split(lower(payload), ' ')) AS word FROM msg_log WHERE topic = 'lines.raw')
@@ -104,6 +124,43 @@ def user_payload_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select("part_no", "offset", "valid", "id", "username", "birthday")
 
 
+USER_RECORD_SCHEMA = ("msg_id string, log_ts timestamp, part_no int, offset bigint, payload string, valid boolean, "
+                      "id int, username string, birthday timestamp")
+
+
+def newest_users(records: DataFrame) -> DataFrame:
+    """Per user id, the newest valid record among decoded user records.
+
+    Retries are dropped first: of the records that share a message id, only the earliest counts,
+    so a late retry never brings an older record back.
+    """
+    place = F.struct("log_ts", "part_no", "offset")
+    first = records.groupBy("msg_id").agg(
+        F.min_by(F.struct("log_ts", "part_no", "offset", "valid", "id", "username", "birthday"), place).alias("r")).select("r.*")
+    newest = first.where("valid").groupBy("id").agg(F.max_by(F.struct("username", "birthday", "log_ts"), place).alias("r"))
+    return newest.select("id", "r.username", "r.birthday", F.col("r.log_ts").alias("updated_at"))
+
+
+def user_log_to_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The current user table, built from the committed user records of the message log.
+
+    A stream decodes every record once and appends it to ``<root>/records``; its checkpoint
+    holds what has been consumed, so a run with the ``root`` of an earlier one reads only what
+    is new.  Invalid payloads are then listed with their offsets in ``<root>/quarantine`` and
+    the newest record per user in ``<root>/users``, each as a new version.
+    """
+    session.configure(spark)
+    root = root or session.work_dir(spark, "user_table")
+    log = msglog.visible(stream_table(spark, base_dir, "msg_log", LOG_SCHEMA), [USER_TOPIC])
+    decoded = decode_user_payloads(log.select("msg_id", "log_ts", "part_no", "offset", "payload"))
+    (decoded.writeStream.format("parquet").option("path", f"{root}/records")
+     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    records = spark.read.schema(USER_RECORD_SCHEMA).parquet(f"{root}/records")
+    tables.write_version(records.where("NOT valid").select("part_no", "offset", "payload"), f"{root}/quarantine")
+    tables.write_version(newest_users(records), f"{root}/users")
+    return tables.read_current(spark, f"{root}/users")
+
+
 def first_copies(log: DataFrame) -> DataFrame:
     """One record per message id: the copy with the earliest (log_ts, part_no, offset)."""
     best = log.groupBy("msg_id").agg(
@@ -145,11 +202,21 @@ def keyed_counts(counts: DataFrame, topic: str) -> DataFrame:
                          F.lit(topic).alias("topic"))
 
 
-def publish_counts_to_log(spark: SparkSession, base_dir: str, topic: str = DEFAULT_OUTPUT_TOPIC) -> DataFrame:
-    """Word counts of the text topic as keyed records of ``topic`` (final value per key)."""
+def publish_counts_to_log(spark: SparkSession, base_dir: str, topic: str = DEFAULT_OUTPUT_TOPIC,
+                          log_root: str | None = None) -> DataFrame:
+    """Publish the text topic's word counts as keyed records of ``topic``.
+
+    The records are appended to the log folder ``log_root``, a table of keys, values and topics
+    (for a Kafka topic, hand :func:`keyed_counts` to :func:`flowtable.sinks.kafka.write_kafka`).
+    Returns what a reader of the topic then finds: the last published value of every key.
+    """
+    log_root = log_root or session.work_dir(spark, "published_counts")
     lines = _log(spark, base_dir).where(F.col("topic") == TEXT_TOPIC).select("payload")
     counts = words.word_count(lines, "payload", lambda c: space_pieces(c, lowercase=True))
-    return keyed_counts(counts, topic)
+    keyed_counts(counts, topic).withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(log_root)
+    published = spark.read.parquet(log_root).where(F.col("topic") == topic)
+    return published.groupBy("key").agg(F.max_by("value", "published_at").alias("value")).select(
+        "key", "value", F.lit(topic).alias("topic"))
 
 
 def wide_column_scan(spark: SparkSession, base_dir: str, family: str = WIDE_FAMILY,

@@ -9,6 +9,7 @@ from flowtable import session
 from flowtable.functions.text import ascii_tokens
 from flowtable.operators import words
 from flowtable.sinks.files import write_text
+from flowtable.sources.files import read_lines
 from flowtable.tables import read_table
 
 # Tokens are maximal runs of non-ASCII-whitespace characters, case kept.
@@ -69,6 +70,15 @@ def word_count_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.ordered_counts(result)
 
 
+def folder_word_count(spark: SparkSession, folder: str, path_glob: str | None = None) -> DataFrame:
+    """Occurrences of every word in the text files under ``folder``, and how many files hold it."""
+    session.configure(spark)
+    lines = read_lines(spark, folder, path_glob)
+    per_file = (lines.select("file_path", F.explode(ascii_tokens(F.col("line"))).alias("word"))
+                .groupBy("word", "file_path").agg(F.count(F.lit(1)).alias("count")))
+    return per_file.groupBy("word").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("files"))
+
+
 def word_count_lowercase(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts after lower-casing each line and splitting it at single spaces."""
     session.configure(spark)

@@ -44,6 +44,13 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.parquet(f"{root}/{VERSION_PREFIX}{vs[-1]:08d}")
 
 
+def write_version(table: DataFrame, root: str) -> int:
+    """Write ``table`` as the next version under ``root``; returns its number."""
+    version = max(versions(table.sparkSession, root), default=0) + 1
+    table.write.mode("errorifexists").parquet(f"{root}/{VERSION_PREFIX}{version:08d}")
+    return version
+
+
 def merge_latest(spark: SparkSession, root: str, changes: DataFrame, keys: list[str],
                  order: list[Column]) -> int:
     """Merge a change batch into the keyed table at ``root``, keeping per key the row with
@@ -55,8 +62,4 @@ def merge_latest(spark: SparkSession, root: str, changes: DataFrame, keys: list[
     """
     current = read_current(spark, root)
     merged_input = changes if current is None else current.select(*changes.columns).unionByName(changes)
-    merged = latest_per_key(merged_input, keys, order)
-    vs = versions(spark, root)
-    version = (vs[-1] + 1) if vs else 1
-    merged.write.mode("errorifexists").parquet(f"{root}/{VERSION_PREFIX}{version:08d}")
-    return version
+    return write_version(latest_per_key(merged_input, keys, order), root)

@@ -18,13 +18,17 @@ READ_UNCOMMITTED = "read_uncommitted"
 def visible(log: DataFrame, topics: list[str] | None = None,
             isolation: str = READ_COMMITTED) -> DataFrame:
     """Records a consumer sees: chosen topics; aborted transactions hidden when reading
-    committed data only."""
+    committed data only.
+
+    Records from Kafka carry no transaction outcome; there the source's own isolation level
+    (see :func:`kafka_options`) has already hidden what was aborted.
+    """
     if isolation not in (READ_COMMITTED, READ_UNCOMMITTED):
         raise ValueError(f"unknown isolation level {isolation!r}")
     out = log
     if topics is not None:
         out = out.where(F.col("topic").isin(list(topics)))
-    if isolation == READ_COMMITTED:
+    if isolation == READ_COMMITTED and "txn_outcome" in log.columns:
         out = out.where(F.col("txn_outcome").isNull() | (F.col("txn_outcome") != "abort"))
     return out
 

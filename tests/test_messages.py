@@ -1,9 +1,13 @@
 import json
+import os
 from datetime import datetime, timezone
 
 import pytest
 
 from flowtable.plans import messages as plan
+from flowtable.sinks.tables import read_current
+from flowtable.sources import msglog
+from flowtable.streaming.delivery import LOG_SCHEMA
 from tests.conftest import SF, assert_same_rows, rows_of_spark
 
 CASES = [
@@ -12,6 +16,7 @@ CASES = [
     (plan.log_ingest_with_metadata, plan.LOG_INGEST_SQL),
     (plan.message_relay_exactly_once, plan.MESSAGE_RELAY_SQL),
     (plan.publish_counts_to_log, plan.PUBLISH_COUNTS_SQL),
+    (plan.user_log_to_table, plan.USER_TABLE_SQL),
 ]
 
 
@@ -90,3 +95,34 @@ def test_kafka_records_carry_stable_ids(spark):
     once = {r[0]: bytes(r[3][0][1]) for r in recs.collect()}
     again = {r[0]: bytes(r[3][0][1]) for r in recs.collect()}
     assert once == again and len(set(once.values())) == len(once)
+
+
+def test_user_table_grows_with_the_log_and_ignores_late_retries(spark, scratch):
+    # Made-up records: user 1 renames, then a retry of the first record arrives in a later portion.
+    base = os.path.join(scratch, "growing-log")
+    records = [
+        [(0, "m1", '{"id": 1, "username": "old"}', None), (1, "m2", '{"id": 1, "username": "new"}', None)],
+        [(2, "m1", '{"id": 1, "username": "old"}', None), (3, "m3", '{"id": 2', None), (4, "m4", '{"id": 3}', "abort")],
+    ]
+    for portion in records:
+        rows = [("user.payload", 0, n, datetime(2026, 1, 1, 0, 0, n), None, p, m, t) for n, m, p, t in portion]
+        spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(f"{base}/msg_log.parquet")
+        table = plan.user_log_to_table(spark, base, root=f"{base}/out").collect()
+        assert [(r.id, r.username, r.birthday) for r in table] == [(1, "new", None)]
+    assert spark.read.schema(plan.USER_RECORD_SCHEMA).parquet(f"{base}/out/records").count() == 4
+    bad = read_current(spark, f"{base}/out/quarantine").collect()
+    assert [(r.part_no, r.offset, r.payload) for r in bad] == [(0, 3, '{"id": 2')]
+
+
+def test_published_counts_replace_older_ones(spark, scratch):
+    log = os.path.join(scratch, "published")
+    plan.publish_counts_to_log(spark, SF, log_root=log)
+    again = plan.publish_counts_to_log(spark, SF, log_root=log)
+    assert spark.read.parquet(log).count() == 2 * again.count()
+
+
+def test_kafka_records_pass_the_committed_view(spark):
+    kafka = spark.createDataFrame(
+        [("t", 0, 5, datetime(2026, 1, 1), bytearray(b"k"), bytearray(b"v"))],
+        "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary")
+    assert msglog.visible(msglog.from_kafka(kafka), ["t"]).first().payload == "v"
