@@ -143,15 +143,21 @@ def _count(texts: DataFrame, codes_of) -> DataFrame:
     return texts.mapInArrow(_counted("value", codes_of), "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
 
+def _columns(counted: DataFrame) -> list[np.ndarray]:
+    return [c.to_numpy() for c in counted.select("value", "n").toArrow().columns]
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", depth: int = 2,
-                share: float = 5e-6, divergence: float = 0.01, known_words: int = 1 << 18) -> DataFrame:
+                growth: float = 1000, divergence: float = 0.01, known_words: int = 1 << 18) -> DataFrame:
     """Score all texts of ``docs`` with a tree learned from those that aren't ``held_out``.
 
     Tokens are the white-space separated words, with A to Z in lower case, and one end for
-    each text.  A run of words (up to ``depth + 1``) is kept if it makes up at least ``share``
-    of all training tokens, so there are at most ``1 / share`` runs of each length and the
-    tree fits a task whatever the corpus.  Counts of all words stay distributed: a text's
-    words beyond the ``known_words`` most frequent are looked up with a join.
+    each text.  A run of words (up to ``depth + 1``) is kept if it occurs at least
+    ``N ** (2 / 3) / growth`` times among ``N`` training tokens.  So the tree grows with the
+    corpus, but more slowly: it has at most ``growth * N ** (1 / 3)`` runs of each length, and
+    of words as unevenly used as in prose about a tenth of that, which fits a task at 100 TB.
+    Counts of all words stay distributed: a text's words beyond the ``known_words`` most
+    frequent are looked up with a join.
 
     Returns, for each row, ``id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur
     in training), ``train_tokens``, ``base_score`` (log10 of the text's chance by add-one
@@ -174,9 +180,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         if held > known_words:
             break
         least = row["least"]
-    known = np.array(words.where(F.col("n") >= least).collect(), np.int64).reshape(-1, 2)
-    frequent = max(2, least, int(np.ceil(share * tokens)))
-    tree = SuffixTree(known[:, 0].view(np.uint64) if len(known) else np.zeros(0, np.uint64), known[:, 1], frequent, tokens, distinct)
+    known, counts = _columns(words.where(F.col("n") >= least))
+    frequent = max(2, least, int(np.ceil(tokens ** (2 / 3) / growth)))
+    tree = SuffixTree(known.view(np.uint64), counts, frequent, tokens, distinct)
     for _ in range(depth):
         sent = spark.sparkContext.broadcast(tree)
 
@@ -185,8 +191,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             code = [code for _, code in tree.runs(tree.number[_found(tree.words, found)])][-1][1:]
             return code[code > 0]
 
-        runs = np.array(_count(training, longest).where(F.col("n") >= frequent).collect(), np.int64).reshape(-1, 2)
-        tree.grow(runs[:, 0], runs[:, 1], divergence)
+        tree.grow(*_columns(_count(training, longest).where(F.col("n") >= frequent)), divergence)
     sent = spark.sparkContext.broadcast(tree)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
