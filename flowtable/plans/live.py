@@ -15,7 +15,8 @@ from flowtable.streaming import windows as stream_windows
 from flowtable.streaming.extensions import register_source
 from flowtable.tables import read_table
 
-BATCHES = 4
+#: At least this many micro-batches, and more where they would hold more rows than this.
+BATCHES, BATCH_ROWS = 4, 10_000_000
 # Watermark delay: rows further behind the newest event time than this are dropped.  It
 # must exceed the disorder of the inputs (tables here span days, with rows hours late).
 DEFAULT_DELAY = "7 days"
@@ -30,7 +31,7 @@ def _table_stream(spark: SparkSession, base_dir: str, table: str, schema: str) -
     rows = read_table(spark, base_dir, table).count()
     return (spark.readStream.format("table_slices").schema(schema)
             .option("path", f"{base_dir.rstrip('/')}/{table}.parquet").option("partitions", "4")
-            .option("rowsPerBatch", str(max(1, -(-rows // BATCHES)))).load())
+            .option("rowsPerBatch", str(min(BATCH_ROWS, max(1, -(-rows // BATCHES))))).load())
 
 
 def stream_tumbling_window_sum(spark: SparkSession, base_dir: str, delay: str = DEFAULT_DELAY,
