@@ -31,7 +31,8 @@ KEY_EVENTS_SCHEMA = "seq bigint, ev_key string, ev_ms bigint, val double, note s
 TEXT_LINES_SCHEMA = "line_id bigint, file_path string, line_no int, line string"
 SPIKE_LEVEL = 100.0
 DELTA_THRESHOLD = 10.0
-STREAM_BATCHES = 4
+#: At least this many micro-batches, and more where they would hold more rows than this.
+STREAM_BATCHES, BATCH_ROWS = 4, 10_000_000
 
 
 # ---------------------------------------------------------------- per-row function
@@ -220,7 +221,7 @@ def user_stateful_step(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{base_dir.rstrip('/')}/key_events.parquet"
     total = read_table(spark, base_dir, "key_events").count()
     stream = (spark.readStream.format("table_slices").schema(KEY_EVENTS_SCHEMA).option("path", path)
-              .option("partitions", "4").option("rowsPerBatch", str(max(1, -(-total // STREAM_BATCHES))))
+              .option("partitions", "4").option("rowsPerBatch", str(min(BATCH_ROWS, max(1, -(-total // STREAM_BATCHES)))))
               .load().select("seq", "ev_key", "val"))
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
@@ -248,7 +249,7 @@ def user_defined_source(spark: SparkSession, base_dir: str, partitions: int = 4)
     total = read_table(spark, base_dir, "text_lines").count()
     stream = (spark.readStream.format("table_slices").schema(TEXT_LINES_SCHEMA).option("path", path)
               .option("partitions", str(partitions))
-              .option("rowsPerBatch", str(max(1, -(-total // STREAM_BATCHES)))).load())
+              .option("rowsPerBatch", str(min(BATCH_ROWS, max(1, -(-total // STREAM_BATCHES))))).load())
     q = (stream.writeStream.format("parquet").option("path", f"{root}/table")
          .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="0 seconds").start())
     _drain(q)
@@ -264,7 +265,7 @@ def user_writer_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{base_dir.rstrip('/')}/key_events.parquet"
     total = read_table(spark, base_dir, "key_events").count()
     stream = (spark.readStream.format("table_slices").schema(KEY_EVENTS_SCHEMA).option("path", path)
-              .option("partitions", "4").option("rowsPerBatch", str(max(1, -(-total // STREAM_BATCHES)))).load())
+              .option("partitions", "4").option("rowsPerBatch", str(min(BATCH_ROWS, max(1, -(-total // STREAM_BATCHES))))).load())
     q = (stream.writeStream.foreach(stream_ext.RowFileWriter(f"{root}/delivered"))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="0 seconds").start())
     _drain(q)
