@@ -4,7 +4,8 @@ A document is the set of its word shingles.  Each of its registers keeps the sma
 value of the set under one hash function, compressed to a count of leading zeros and the
 mantissa bits that follow.  Equal bands of registers propose pairs, the registers' Jaccard
 estimate (corrected for registers that are equal by accident) drops hopeless ones, and the
-full shingle sets decide the rest.
+full shingle sets decide the rest.  In crowded bands, where not every pair is proposed, the
+documents' rarest shingles find the similar pairs that are left.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ BANDS, BAND_REGISTERS = 30, 5
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 FILTER_BITS = 1 << 25
+#: Shingles are counted in so many slots to tell rare from common ones.
+RARITY_SLOTS = 1 << 18
 #: How far below the threshold an estimate may lie before its pair is dropped unchecked:
 #: five standard deviations of the estimate at a similarity of 0.8.
 SLACK = 5 * (0.8 * 0.2 / REGISTERS) ** 0.5
@@ -103,12 +106,14 @@ def _set_bytes(words: int):
     return run
 
 
-def _linked(percent: int):
-    def values(packed: bytes) -> np.ndarray:
-        wide = np.zeros((len(packed) // 6, 8), np.uint8)
-        wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-        return wide.view(np.uint64).ravel()
+def _unpacked(packed: bytes) -> np.ndarray:
+    """The 48-bit values that :func:`_set_bytes` packed."""
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).ravel()
+
 
+def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -116,8 +121,8 @@ def _linked(percent: int):
             for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b")):
                 x, y = x.as_py(), y.as_py()
                 if x != last_key:
-                    last_key, last = x, values(x)
-                both = np.sort(np.concatenate((last, values(y))))
+                    last_key, last = x, _unpacked(x)
+                both = np.sort(np.concatenate((last, _unpacked(y))))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -153,6 +158,81 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     return saved(both.mapInArrow(_linked(percent), likely.schema), "links")
 
 
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of the packed sets fall into each slot."""
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    for batch in batches:
+        for packed in batch.column(0):
+            counts += np.bincount(_unpacked(packed.as_py()) % np.uint64(RARITY_SLOTS), minlength=RARITY_SLOTS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _size_step(sizes: np.ndarray) -> np.ndarray:
+    """Sizes in steps of five per cent."""
+    return np.floor(np.log(sizes) / np.log(1.05)).astype(np.int64)
+
+
+def _rare_shingles(percent: int, rarity):
+    """The shingles, from each set's rarest on, one of which any similar set must share.
+
+    Two sets of ``n`` and ``m`` shingles are similar if they share ``percent * (n + m) /
+    (100 + percent)``.  If the first one they share, in an order common to all sets, has
+    ``place`` others before it, at most ``n - place`` are shared, which limits ``m`` to
+    ``most``.  A set is listed once as the smaller of a pair, under the step of its own size,
+    and as the larger under the steps of all sizes that the smaller may have.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, packed in enumerate(batch.column("shingles")):
+                values = _unpacked(packed.as_py())
+                n = len(values)
+                values = values[np.lexsort((values, rarity.value[values % np.uint64(RARITY_SLOTS)]))]
+                most = (100 + percent) * (n - np.arange(n)) // percent - n
+                least = -(-percent * n // 100)
+                values, most = values[most >= least], most[most >= least]
+                low, high = _size_step(np.array([least]))[0], _size_step(np.minimum(most, n))
+                times = high - low + 1
+                at = np.repeat(np.arange(len(values)), times)
+                steps = low + np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+                small = np.flatnonzero(most >= n)
+                at = np.concatenate((at, small))
+                steps = np.concatenate((steps, np.full(len(small), _size_step(np.array([n]))[0])))
+                rows = batch.select(["id", "component"]).take(pa.array(np.full(len(at), row)))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(np.full(len(at), n)), pa.array(most[at]), pa.array(values[at].view(np.int64)),
+                     pa.array(steps), pa.array(np.arange(len(at)) >= len(at) - len(small))],
+                    ["id", "component", "n", "most", "shingle", "step", "smaller"])
+    return run
+
+
+def _rest_of_pairs(members: DataFrame, leaders: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that may be similar, of different groups, from all buckets in which
+    documents of several groups are left that haven't been compared with each other.
+
+    ``members`` has each bucket's documents with their groups.  The ``leaders`` have been
+    compared with their whole buckets.
+    """
+    left = members.join(leaders, ["band", "id"], "left_anti")
+    mixed = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left = saved(left.join(mixed, "band", "left_semi").select("id", "component").distinct(), "undecided")
+    id_type = texts.schema["id"].dataType.simpleString()
+    sets = _needed(texts, left.select(F.col("id").alias("a"), F.col("id").alias("b"))).mapInArrow(
+        _set_bytes(words), f"id {id_type}, shingles binary")
+    sets = saved(sets.where("length(shingles) > 0").join(left, "id"), "undecided-sets")
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    slots, n = sets.select("shingles").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(
+        F.sum("n").alias("n")).toArrow().columns
+    counts[slots.to_numpy()] = n.to_numpy()
+    rare = saved(sets.mapInArrow(
+        _rare_shingles(percent, texts.sparkSession.sparkContext.broadcast(counts)),
+        f"id {id_type}, component {id_type}, n long, most long, shingle long, step long, smaller boolean"), "rare-shingles")
+    x, y = rare.where("smaller").alias("x"), rare.where("NOT smaller").alias("y")
+    return (x.join(y, ["shingle", "step"])
+            .where("x.component <> y.component AND x.n <= y.n AND y.n <= x.most AND x.n <= y.most")
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           words: int = 5, percent: int = 80, rounds: int = 2) -> DataFrame:
     """Group documents that a chain of near-duplicate links connects.
@@ -165,9 +245,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     Equal sets collapse into one before any comparison.  In every bucket of equal bands, all
     members are compared with one leader, the member that meets the most others anywhere, so
     work grows with the members and not with their pairs.  In the next of the ``rounds``, buckets
-    that still hold several groups get a leader from outside the groups that have led.  A link
-    can only be missed if, in every bucket that its documents share, others led in all rounds
-    and none of those is similar enough to both.
+    that still hold several groups get a leader from outside the groups that have led.  Where
+    members of several groups are still left, those that share one of their rarest shingles,
+    as every similar pair does, are then compared with each other.
 
     A null or wordless text has an empty set and is linked with nothing.  Rows that share an
     id are judged by their own texts.  A row with a null id joins the group of its copies
@@ -194,10 +274,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = saved(members.select("id", "band").join(meets, "id")
                     .withColumns({"component": F.col("id"), "led": F.lit(False)}), "ranked-members")
 
-    tested = links = None
+    tested = links = led_by = None
     for turn in range(rounds):
         leaders = saved(members.where("NOT led").groupBy("band").agg(
             F.max_by(F.struct("id", "component"), F.struct("meets", "id")).alias("leader")), "leaders")
+        first = leaders.select("band", "leader.id")
+        led_by = first if led_by is None else led_by.unionAll(first)
         pairs = (members.join(leaders, "band").where("component <> leader.component")
                  .select(F.least("leader.id", "id").alias("a"), F.greatest("leader.id", "id").alias("b")).distinct())
         pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
@@ -205,10 +287,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         found = _verified(pairs, sets, texts, words, percent)
         links = found if links is None else links.unionAll(found)
         groups = saved(connected_components(links), "groups")
+        named = groups.withColumnRenamed("node", "id")
         if turn == rounds - 1:
             break
         # Next round: leaders from outside the groups that have led, in an order of each bucket's own.
-        named = groups.withColumnRenamed("node", "id")
         led = leaders.select("band", "leader.id").join(named, "id", "left").select(
             "band", F.coalesce("component", "id").alias("leading"))
         members = saved(
@@ -217,6 +299,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             .select("id", "band", F.xxhash64("band", "id").alias("meets"), "component",
                     (F.col("led") | (F.col("component") == F.col("leading"))).alias("led")), "open-members")
 
+    grouped = members.select("id", "band").join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    pairs = saved(_rest_of_pairs(grouped, led_by, texts, words, percent).join(tested, ["a", "b"], "left_anti"), "rest-of-pairs")
+    found = _verified(pairs, sets, texts, words, percent)
+    if not found.isEmpty():
+        groups = saved(connected_components(links.unionAll(found)), "groups")
+
     named = by_key.select("set_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component_id"))
     out = sketches.select("id", "n_shingles", "set_key").join(named, "set_key", "left")

@@ -77,6 +77,17 @@ def test_near_duplicate_groups_match_all_pairs(spark, texts, words):
     assert got == {i: (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_near_duplicates_meet_in_crowded_buckets(spark):
+    """Pairs of similar selections from the same words: most buckets they share are led by others."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(200):
+        words = rng.sample([f"w{i}" for i in range(200)], 200)
+        texts += [" ".join(words[:156]), " ".join(words[14:170])]
+    groups = {r["id"]: r["component_id"] for r in near_duplicate_groups(docs_of(spark, texts), words=1).collect()}
+    assert groups == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(1)
     a, b = prose(rng, 100), prose(rng, 100)
