@@ -99,7 +99,7 @@ def _matches(block) -> object:
                     np.add.at(inside, places[own] - starts[doc], 1)
                     np.add.at(inside, places[own] + lengths[own] - starts[doc], -1)
                     hits[doc] = np.union1d(hits[doc], np.flatnonzero(np.cumsum(inside) > 0)).astype(np.int64).tolist()
-                    items[doc] = sorted({*items[doc], *(suffixes.ids[i] for i in np.unique(owners[own]).tolist())})
+                    items[doc] = sorted({*items[doc], *(suffixes.ids[i] for i in np.unique(owners[own]).tolist())} - {None})
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), rows.column("text"), pa.array(np.diff(starts), pa.int64()),
                      pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))],
@@ -122,14 +122,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
 
     The benchmark is read in blocks of ``block_items`` items, each searched for in all
     documents, so no block sent to the executors grows with it.  Null texts have no words;
-    items that are null, wordless or have no id match nothing.
+    items without words match nothing.  The words of an item without an id count as shared,
+    but ``items`` doesn't list it.
     """
     spark = docs.sparkSession
     small_batches(spark)
     found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.lit(None).cast("array<long>").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
     found = found.withColumns({c: F.coalesce(c, F.array().cast(t)) for c, t in (("hits", "array<long>"), ("items", "array<string>"))})
-    items = benchmark.select(F.col(item_column).cast("string").alias("id"), F.col(text_column).alias("text")).dropna()
+    items = benchmark.select(F.col(item_column).cast("string").alias("id"), F.col(text_column).alias("text")).dropna(subset="text")
     ids, texts, searched = [], [], 0
     rows = items.toLocalIterator()
     while True:

@@ -134,6 +134,15 @@ def test_benchmark_matches_match_a_scan(spark):
     assert benchmark_matches(docs, bench.limit(0)).where("size(hits) > 0").count() == 0
 
 
+def test_benchmark_items_without_an_id_match(spark):
+    text = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([(None, text), ("a", None)], "item_id string, text string")
+    docs = docs_of(spark, [f"so {text} so", "other words"])
+    got = {r["id"]: (r["hits"], r["items"]) for r in benchmark_matches(docs, items).collect()}
+    assert got == {0: (list(range(1, 11)), []), 1: ([], [])}
+    assert [r["doc_id"] for r in without_benchmark(docs, items).collect()] == [1]
+
+
 def test_tokens_match_the_public_library(spark):
     rng = random.Random(3)
     bits = ["a", "The", "'s", "'LL", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "é", "é", "ΟΔΟΣ", "İ", "1", "٣",
