@@ -85,18 +85,20 @@ def _search(block, curve: int, bounds: np.ndarray, k: int, least):
         query_ids, queries, query_keys = block.value
         window = np.searchsorted(bounds, query_keys[:, curve])
         norms = np.linalg.norm(queries, axis=1)
+        # Matrix products and sums differ by rounding, in proportion to the vectors' lengths.
         for batch in batches:
             ids, vectors = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
             keys = _matrix(batch.column("keys"))[:, curve].astype(np.int64)
             for start in range(0, len(ids), RUN):
                 own, x, near = ids[start:start + RUN], vectors[start:start + RUN], keys[start:start + RUN]
+                slack = 1e-9 * norms * np.linalg.norm(x, axis=1).max()
                 if least is None:
                     low, high = np.searchsorted(bounds, [near.min(), near.max()])
                     asked = np.flatnonzero((window >= low - 1) & (window <= high + 1))
                 else:
                     centre = x.mean(axis=0)
                     reach = np.linalg.norm(x - centre, axis=1).max()
-                    asked = np.flatnonzero(queries @ centre + norms * reach >= least.value - 1e-9)
+                    asked = np.flatnonzero(queries @ centre + norms * reach >= least.value - slack)
                 if not len(asked):
                     continue
                 scores = queries[asked] @ x.T
@@ -104,7 +106,7 @@ def _search(block, curve: int, bounds: np.ndarray, k: int, least):
                 floor = least.value[asked] if least is not None else np.full(len(asked), -np.inf)
                 if len(own) > k:
                     floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])
-                q, v = np.nonzero((scores >= floor[:, None] - 1e-9) & (scores > -np.inf))
+                q, v = np.nonzero((scores >= (floor - slack[asked])[:, None]) & (scores > -np.inf))
                 if len(q):
                     yield _best([np.stack([asked[q], v])], queries, x, query_ids, own, k)
     return run

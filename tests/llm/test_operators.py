@@ -224,6 +224,15 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(df.where("vec_id < 3"), df.where("vec_id < 3")).count() == 6
 
 
+def test_neighbours_of_long_vectors(spark):
+    x = np.random.default_rng(8).standard_normal((1000, 12)) * 1e6
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_neighbours(df, df.where("vec_id < 100"), k=7).collect()}
+    scores = x[:100] @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    assert got == {(q, r + 1): i for q in range(100) for r, i in enumerate(np.argsort(-scores[q])[:7].tolist())}
+
+
 def test_shards_are_even_and_repeatable(spark):
     for n in (1, 2, 5, 8, 99, 1000):
         places = spark.range(n).select(permuted(F.col("id"), F.lit(n).cast("long"), 3).alias("p")).collect()
