@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable.llm.archives import archive_pages
+from flowtable.llm.byte_tokens import encode_bytes
 from flowtable.llm.decontamination import benchmark_matches
 from flowtable.llm.html_text import extract_text
 from flowtable.llm.near_duplicates import near_duplicate_groups
 from flowtable.llm.neighbours import nearest_neighbours
+from flowtable.llm.phrases import top_phrases
 from flowtable.llm.quality import fit_quality, score_quality
 from flowtable.llm.sharding import shuffle_into_shards
 from flowtable.llm.suffix_tree import score_texts
@@ -105,3 +107,14 @@ def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds 1,024 tokens."""
     return count_tokens(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary("byte_bpe_50k.json"))
+
+
+def document_byte_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    return encode_bytes(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def language_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 most telling set phrases of each language, among those that occur 100 times."""
+    found = top_phrases(read_table(spark, base_dir, "documents"), k=2000, least=100, longest=5)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
