@@ -1,14 +1,15 @@
 """Set phrases: runs of words that occur together far more often than chance would have it.
 
 Texts become blocks of word numbers once.  Every run of words in a block then has a
-Rabin-Karp fingerprint, a difference of two sums over the block.  Spark counts fingerprints
-length by length, and a run is only counted where both runs one word shorter are frequent.
-What stays frequent is looked up in the blocks again and counted by its words, so runs that
-share a fingerprint are told apart, and only frequent ones are ever written out as text.
+Rabin-Karp fingerprint, a difference of two sums over the block.  Spark adds up how often each
+fingerprint occurs and keeps a block that holds it.  From three words on, a run is only
+counted where both runs one word shorter are frequent.  Only frequent runs are read back
+from their blocks as text.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -28,9 +29,9 @@ _BASE = 0xD6E8FEB86659FD93
 #: Frequent fingerprints are remembered in a table of 2**27 bits (16 MB), whatever their number.
 #: A full table lets more runs through to be counted, but never drops a frequent one.
 TABLE_BITS = 27
-BLOCKS = "lang string, vocabulary array<string>, hashes binary, numbers binary, n_words long"
-BLOCK_TYPES = pa.schema([("lang", pa.string()), ("vocabulary", pa.list_(pa.string())), ("hashes", pa.binary()),
-                         ("numbers", pa.binary()), ("n_words", pa.int64())])
+BLOCKS = "lang string, vocabulary string, numbers binary, n_words long"
+BLOCK_TYPES = pa.schema([("lang", pa.string()), ("vocabulary", pa.string()), ("numbers", pa.binary()), ("n_words", pa.int64())])
+COUNTS = pa.schema([("print", pa.int64()), ("check", pa.int32()), ("n", pa.int64()), ("block", pa.int64())])
 
 
 class _Numbers(dict):
@@ -51,42 +52,50 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = b".".join(parts).translate(_PLAIN).replace(b".", b" . ").split()
             numbers = _Numbers({b".": 0})
             coded = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-            joined = np.frombuffer(b" ".join(numbers), np.uint8)
-            hashes = hash_words(joined, np.array([0, len(joined)]), NON_SPACE)[0]
-            seed = int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little")
-            row = [[lang], [[w.decode() for w in numbers]], [mix(hashes ^ _U(seed)).tobytes()], [coded.tobytes()],
-                   [int(np.count_nonzero(coded))]]
+            row = [[lang], [b" ".join(numbers).decode()], [coded.tobytes()], [int(np.count_nonzero(coded))]]
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, BLOCK_TYPES)], schema=BLOCK_TYPES)
 
 
 class _Block:
     """Fingerprints of the runs of words in one block."""
 
-    def __init__(self, hashes: bytes, numbers: bytes):
+    def __init__(self, lang: str, vocabulary: str, numbers: bytes):
         self.numbers = np.frombuffer(numbers, np.int32)
-        n = len(self.numbers)
+        n, words = len(self.numbers), np.frombuffer(vocabulary.encode(), np.uint8)
+        seed = int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little")
+        self.hashes = mix(hash_words(words, np.array([0, len(words)]), NON_SPACE)[0] ^ _U(seed))
         self.breaks = np.concatenate(([0], np.cumsum(self.numbers == 0)))
-        powers = np.full(n + 1, _BASE, _U)
-        powers[:1] = 1
-        np.multiply.accumulate(powers, out=powers)
-        self.back = np.full(n + 1, pow(_BASE, -1, 1 << 64), _U)
-        self.back[:1] = 1
+        powers, self.back = (np.full(n + 1, base, _U) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+        powers[0] = self.back[0] = 1
         np.multiply.accumulate(self.back, out=self.back)
         self.sums = np.zeros(n + 1, _U)
-        np.cumsum(np.frombuffer(hashes, _U)[self.numbers] * powers[:n], out=self.sums[1:])
+        np.cumsum(self.hashes[self.numbers] * np.multiply.accumulate(powers)[:n], out=self.sums[1:])
 
     def prints(self, at: np.ndarray, words: int) -> np.ndarray:
         """Fingerprints of the runs of ``words`` words that start at the places ``at``."""
         return mix((self.sums[at + words] - self.sums[at]) * self.back[at] + _U(words))
 
-    def places(self, words: int, table: np.ndarray | None) -> np.ndarray:
-        """Where runs of ``words`` words start that hold no break and whose parts of one word
-        less are both marked in ``table``."""
+    def runs(self, words: int, table: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The different runs of ``words`` words without a break: the first place of each, its
+        fingerprint and how often it occurs.  With a ``table``, only runs count whose parts of
+        one word less are both marked there."""
         at = np.arange(max(len(self.numbers) - words + 1, 0))
         at = at[self.breaks[at + words] == self.breaks[at]]
-        for shift in (0, 1) if words > 1 else ():
+        for shift in (0, 1) if table is not None else ():
             at = at[_marked(table, self.prints(at + shift, words - 1))]
-        return at
+        prints, first, own, n = np.unique(self.prints(at, words), return_index=True, return_inverse=True, return_counts=True)
+        if any((self.numbers[at + k] != self.numbers[at[first] + k][own]).any() for k in range(words)):
+            # Other words with the same fingerprint: count by the words themselves.
+            _, first, n = np.unique(self.numbers[at[:, None] + np.arange(words)], axis=0, return_index=True, return_counts=True)
+            prints = self.prints(at[first], words)
+        return at[first], prints, n
+
+    def checks(self, at: np.ndarray, words: int) -> np.ndarray:
+        """A second, unrelated fingerprint of 32 bits."""
+        check = np.zeros(len(at), _U)
+        for k in range(words):
+            check = mix(check ^ self.hashes[self.numbers[at + k]])
+        return check.astype(np.uint32).view(np.int32)
 
 
 def _slots(prints: np.ndarray) -> np.ndarray:
@@ -98,17 +107,24 @@ def _marked(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (table[slots >> 6] >> (slots & 63).astype(_U)) & _U(1) != 0
 
 
+def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list]:
+    for batch in batches:
+        for row in zip(*(batch.column(c) for c in columns)):
+            yield [value.as_py() for value in row]
+
+
 def _frequent(blocks: DataFrame, words: int, table, least: int) -> DataFrame:
-    """Fingerprints (``print``) of the runs of ``words`` words that occur ``least`` times."""
+    """Runs of ``words`` words that occur ``least`` times, by fingerprint, with a block that holds them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in zip(batch.column("hashes"), batch.column("numbers")):
-                block = _Block(*(c.as_py() for c in row))
-                prints, counts = np.unique(block.prints(block.places(words, table and table.value), words), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts.astype(np.int64))], ["print", "n"])
+        for number, *row in _rows(batches, "block", "lang", "vocabulary", "numbers"):
+            block = _Block(*row)
+            at, prints, n = block.runs(words, table and table.value)
+            columns = prints.view(np.int64), block.checks(at, words), n, np.full(len(n), number)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, COUNTS)], schema=COUNTS)
 
-    return (blocks.select("hashes", "numbers").mapInArrow(count, "print long, n long")
-            .groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("print"))
+    return (blocks.mapInArrow(count, "print long, check int, n long, block long").groupBy("print", "check")
+            .agg(F.sum("n").alias("n"), F.min("block").alias("block")).where(F.col("n") >= least)
+            .select(F.lit(words).alias("words"), "print", "check", "n", "block"))
 
 
 def _marks(prints: DataFrame) -> np.ndarray:
@@ -122,26 +138,21 @@ def _marks(prints: DataFrame) -> np.ndarray:
     return table
 
 
-def _spell(table, longest: int):
-    """A function that counts the marked runs of every block by their words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, vocabulary, *row in zip(*(batch.column(c) for c in ("lang", "vocabulary", "hashes", "numbers"))):
-                block, vocabulary, phrases, counts = _Block(*(c.as_py() for c in row)), vocabulary.as_py(), [], []
-                same = block.numbers.astype(np.int64)  # equal where the runs of the last length are equal
-                for words in range(1, longest + 1):
-                    at = block.places(words, table.value)
-                    at = at[_marked(table.value, block.prints(at, words))]
-                    runs = same[at] if words == 1 else same[at] * len(vocabulary) + block.numbers[at + words - 1]
-                    _, first, own, n = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
-                    same = np.zeros(len(same), np.int64)
-                    same[at] = own
-                    spelled = block.numbers[at[first][:, None] + np.arange(words)].tolist()
-                    phrases += [" ".join([vocabulary[i] for i in run]) for run in spelled]
-                    counts += n.tolist()
-                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(counts), pa.string()), pa.array(phrases, pa.string()),
-                                                  pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
-    return run
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the wanted runs of every block."""
+    for lang, vocabulary, numbers, wanted in _rows(batches, "lang", "vocabulary", "numbers", "wanted"):
+        block, vocabulary, phrases, counts = _Block(lang, vocabulary, numbers), vocabulary.split(" "), [], []
+        for words in {run["words"] for run in wanted}:
+            own = {(run["print"], run["check"]): run["n"] for run in wanted if run["words"] == words}
+            at = np.arange(len(block.numbers) - words + 1)
+            prints = block.prints(at, words).view(np.int64)
+            at = at[np.isin(prints, np.array([p for p, _ in own]))]
+            for place, *key in zip(at.tolist(), prints[at].tolist(), block.checks(at, words).tolist()):
+                if (n := own.pop(tuple(key), None)) is not None:
+                    phrases.append(" ".join([vocabulary[i] for i in block.numbers[place:place + words].tolist()]))
+                    counts.append(n)
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), pa.array(phrases, pa.string()),
+                                          pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang: Column | None = None,
@@ -160,13 +171,16 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang:
     lang = F.col("lang") if lang is None else lang
     texts = docs.select(F.coalesce(lang.cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(text_column, F.lit("")).alias("text"))
-    blocks = saved(texts.mapInArrow(_encode, BLOCKS), "phrase-blocks")
-    table, marks = None, np.zeros(1 << TABLE_BITS - 6, _U)
+    blocks = texts.mapInArrow(_encode, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    blocks, table, frequent = saved(blocks, "phrase-blocks", "zstd"), None, []
     for words in range(1, longest + 1):
-        marks = marks | _marks(_frequent(blocks, words, table, least))
-        table = spark.sparkContext.broadcast(marks)
-    counts = (blocks.drop("n_words").mapInArrow(_spell(table, longest), "lang string, phrase string, n long")
-              .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        frequent.append(saved(_frequent(blocks, words, table, least), "phrase-prints"))
+        if 1 < words < longest:
+            table = spark.sparkContext.broadcast(_marks(frequent[-1]))
+    # A block is wanted for no more runs than it holds.
+    wanted = functools.reduce(DataFrame.unionAll, frequent).groupBy("block").agg(
+        F.collect_list(F.struct("words", "print", "check", "n")).alias("wanted"))
+    counts = blocks.drop("n_words").join(wanted, "block").mapInArrow(_spell, "lang string, phrase string, n long")
     return saved(counts, "phrase-counts"), blocks.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
 
 

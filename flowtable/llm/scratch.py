@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtable import session
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to the cluster's shared checkpoint folder and read from there.
 
     Later steps then start from files, so a lost executor costs only its own tasks, and a
     table that several steps read is computed once.
     """
     path = session.work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
