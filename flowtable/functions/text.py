@@ -51,11 +51,12 @@ def strip_space(text: Column) -> Column:
 
 def fold_case(text: Column) -> Column:
     """Unicode simple case folding: each character's upper case in lower case where that is one
-    character, else its own lower case."""
+    character, else its own lower case.  The dotless i and the dotted capital I have no single
+    other case and stay as they are."""
     def fold(c: Column) -> Column:
         upper = F.upper(c)
         # The substring keeps the optimizer from reading lower(upper(c)) as lower(c).
-        return F.when(F.length(upper) == 1, F.lower(F.substring(upper, 1, 1))).otherwise(F.lower(c))
+        return F.when(c.isin("\u0130", "\u0131"), c).when(F.length(upper) == 1, F.lower(F.substring(upper, 1, 1))).otherwise(F.lower(c))
 
     folded = F.transform(F.split(text, ""), fold)
     return F.when(text.rlike("^[\\x00-\\x7F]*\\z"), F.lower(text)).otherwise(F.array_join(folded, ""))

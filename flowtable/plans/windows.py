@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowtable import session
 from flowtable.functions.time import local_text, ms_to_ts
 from flowtable.operators import joins, windows
+from flowtable.operators.slices import sliding_counts
 from flowtable.tables import distinct_by, read_table
 
 KEY = ["ev_key"]
@@ -132,13 +133,12 @@ def sliding_window_inverse_sum(spark: SparkSession, base_dir: str, size_ms: int
                                slide_ms: int = 3000) -> DataFrame:
     """Per key, counts in windows whose ends fall on multiples of the slide.
 
-    An add-and-subtract windowed reduce aligns window ends to the slide, which is a
-    window start offset of ``(-size) mod slide``; windows whose count fell to zero are not
-    produced in the first place.
+    Each window adds the slice of time that enters and takes away the one that leaves;
+    windows whose count fell to zero give no row.
     """
-    offset = (-size_ms) % slide_ms
-    return windows.window_aggregate(_events(spark, base_dir), KEY, "ev_ms", size_ms,
-                                    [F.count(F.lit(1)).alias("events")], slide_ms, offset)
+    counts = sliding_counts(_events(spark, base_dir), KEY, "ev_ms", slide_ms, {"events": (size_ms, 0)})
+    return counts.select("ev_key", ms_to_ts(F.col("end_ms") - size_ms).alias("window_start"),
+                         ms_to_ts(F.col("end_ms")).alias("window_end"), "events")
 
 
 def session_window_agg(spark: SparkSession, base_dir: str, gap_ms: int = 5000) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtable import session
 from flowtable.functions.text import ascii_tokens
+from flowtable.functions.time import ms_to_ts
 from flowtable.operators import words
+from flowtable.operators.slices import sliding_counts
 from flowtable.sinks.files import write_text
 from flowtable.sources.files import read_lines
 from flowtable.tables import read_table
@@ -122,3 +124,34 @@ def observed_side_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(row["lines"], row["blank_lines"], row["tokens"], row["long_lines"], row["words"])],
         schema)
+
+
+HOUR_MS = 3_600_000
+
+TRENDING_WORDS_SQL = """
+WITH t AS (SELECT time_bucket(INTERVAL 1 HOUR, log_ts) AS h, unnest(string_split(lower(payload), ' ')) AS word
+           FROM msg_log WHERE topic = 'lines.raw'),
+c AS (SELECT h, word, count(*) AS n FROM t WHERE word <> '' GROUP BY ALL),
+e AS (SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, log_ts) + INTERVAL 1 HOUR AS report_ts FROM msg_log WHERE topic = 'lines.raw'),
+g AS (SELECT report_ts, word, coalesce(sum(n) FILTER (h >= report_ts - INTERVAL 24 HOUR), 0)::BIGINT AS recent,
+             coalesce(sum(n) FILTER (h < report_ts - INTERVAL 24 HOUR), 0)::BIGINT AS before
+      FROM e JOIN c ON h < report_ts AND h >= report_ts - INTERVAL 48 HOUR GROUP BY ALL)
+SELECT report_ts, row_number() OVER (PARTITION BY report_ts ORDER BY recent - before DESC, word)::INT AS rank, word, recent, before,
+       recent - before AS gain
+FROM g WHERE recent > before QUALIFY rank <= 10
+"""
+
+
+def trending_words(spark: SparkSession, base_dir: str, k: int = 10, hours: int = 24) -> DataFrame:
+    """At the end of every hour that holds a message, the ``k`` words that occurred most often
+    above their count in the ``hours`` before the last ``hours``."""
+    session.configure(spark)
+    log = read_table(spark, base_dir, "msg_log").where("topic = 'lines.raw'").select("payload", F.unix_millis("log_ts").alias("ms"))
+    said = log.select("ms", F.explode(F.split(F.lower("payload"), " ", -1)).alias("word")).where("word <> ''")
+    span = hours * HOUR_MS
+    counts = sliding_counts(said, ["word"], "ms", HOUR_MS, {"recent": (span, 0), "before": (2 * span, span)})
+    ends = log.select(((F.floor(F.col("ms") / HOUR_MS) + 1) * HOUR_MS).alias("end_ms")).distinct()
+    gained = counts.where("recent > before").withColumn("gain", F.col("recent") - F.col("before")).join(ends, "end_ms", "left_semi")
+    order = Window.partitionBy("end_ms").orderBy(F.desc("gain"), "word")
+    ranked = gained.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(ms_to_ts(F.col("end_ms")).alias("report_ts"), "rank", "word", "recent", "before", "gain")
