@@ -22,7 +22,7 @@ WIDE_FAMILY = "cf1"
 WIDE_COLUMNS = ["name", "age", "sex"]
 
 # ISO-8601 instant: date, 'T', time with optional fraction, and a zone designator.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)(?![\s\S])"
 
 IDEMPOTENT_DEDUP_SQL = """
 SELECT msg_id, topic, part_no, "offset", payload FROM (
