@@ -122,16 +122,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
     each of which passes over the vectors once a curve.
 
     Vectors that are null, zero, of another length than most, or hold nulls or non-finite
-    components take no part, nor do rows without an id.  A query id that is repeated is
-    searched for once, with any of its vectors.
+    components take no part, nor do rows without an id.  An id that is repeated counts once,
+    with the last of its vectors in array order.
     """
     spark = vectors.sparkSession
     small_batches(spark)
 
     def usable(df: DataFrame) -> DataFrame:
-        return df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")).where(
+        rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")).where(
             "id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) "
             "AND exists(vector, x -> x <> 0)")
+        return rows.groupBy("id").agg(F.max("vector").alias("vector"))
 
     result = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length = usable(vectors).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -147,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curv
     same = F.size("vector") == length["n"]
     schema = usable(vectors).withColumn("keys", F.lit(None).cast("array<long>")).schema
     index = saved(usable(vectors).where(same).mapInArrow(keyed, schema), "curve-keys")
-    asked = usable(queries).where(same).dropDuplicates(["id"]).mapInArrow(keyed, schema)
+    asked = usable(queries).where(same).mapInArrow(keyed, schema)
     shares = [i / WINDOWS for i in range(1, WINDOWS)]
     bounds = [np.unique(b) for b in index.agg(*[F.percentile_approx(F.col("keys")[c], shares) for c in range(curves)]).first()]
     orders = [saved(index.repartitionByRange(F.col("keys")[c], "id").sortWithinPartitions(F.col("keys")[c], "id"), "curve-order")
