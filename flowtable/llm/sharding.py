@@ -30,10 +30,11 @@ def permuted(number: Column, total: Column, seed: int) -> Column:
         keys = F.array(*[F.lit(seed * ROUNDS + r + 1).cast("long") for r in range(ROUNDS)])
         return F.aggregate(keys, start, turn, lambda h: h["lower"] * high + h["upper"])
 
-    spare = high * low - total
-    walk = F.aggregate(F.sequence(F.lit(0).cast("long"), spare), network(number),
+    spare, first = high * low - total, network(number)
+    walk = F.aggregate(F.sequence(F.lit(1).cast("long"), spare), first,
                        lambda cell, _: F.when(cell < total, cell).otherwise(network(cell)))
-    return F.when(spare == 0, network(number)).otherwise(walk)
+    # Hardly any row walks, so a row's cost doesn't depend on the total.
+    return F.when(first < total, first).otherwise(walk)
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
