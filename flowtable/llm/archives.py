@@ -8,11 +8,16 @@ out as one history, in global order.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from datetime import datetime
 from hashlib import sha1
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +39,15 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, least_bytes
     The payload is the HTML in UTF-8 (null: empty).  Of captures with equal payloads of at
     least ``least_bytes`` bytes, those with the largest page id are responses and the others
     revisits, which name that page instead of repeating the payload.  Line breaks in a URL
-    are written as ``%0D`` and ``%0A``.
+    are written as ``%0D`` and ``%0A``.  Each archive is packed with gzip as a whole.
     """
     payload = F.coalesce("html", F.lit(""))
     captures = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
                             F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
                             F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"))
-    repeated = (captures.where(F.col("size") >= least_bytes).groupBy("digest")
-                .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Written first, so that Spark knows its size and shuffles no payloads for a small one.
+    repeated = saved(captures.where(F.col("size") >= least_bytes).groupBy("digest")
+                     .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
     revisit = F.coalesce(F.col("first") != F.coalesce("page_id", F.col("first") - 1), F.lit(False))
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     page = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">\r\n"))
@@ -55,7 +61,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, least_bytes
         F.lit(END_OF_HEADER.decode()), F.when(revisit, "").otherwise(F.col("payload")))
     # A record ends with two line breaks, which the text writer adds after every row.
     (captures.join(repeated, "digest", "left").select(record.alias("value")).write
-     .option("lineSep", END_OF_HEADER.decode()).option("maxRecordsPerFile", records_per_file).text(path))
+     .option("lineSep", END_OF_HEADER.decode()).option("maxRecordsPerFile", records_per_file).text(path, compression="gzip"))
 
 
 def url_key(url: str | None) -> str:
@@ -70,31 +76,52 @@ def _page(urn: str | None) -> int | None:
     return int(number) if number else None
 
 
-def read_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], memoryview]]:
-    """``(offset, header fields, block)`` of each record of one archive."""
-    at, whole = 0, memoryview(archive)
-    while at < len(archive):
-        body = archive.index(END_OF_HEADER, at) + len(END_OF_HEADER)
-        lines = archive[at:body - len(END_OF_HEADER)].decode().split("\r\n")[1:]
-        fields = dict(line.split(": ", 1) for line in lines)
-        end = body + int(fields["Content-Length"])
-        yield at, fields, whole[body:end]
-        at = end + len(END_OF_HEADER)
+def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, dict[str, str], memoryview]]:
+    """``(archive, offset, header fields, block)`` of each record of the archives that come in.
+
+    ``line`` holds the archives' lines, one archive after the other, and ``archive`` the name of
+    the archive on lines that may begin a record.  No more than one record and one batch are
+    held at a time, however large an archive is.
+    """
+    waiting, size, wanted, at = [], 0, 0, 0
+    starts, archive, begin = deque(), None, 0
+    for batch in batches:
+        lines, names = batch.column("line"), batch.column("archive")
+        places = at + size + np.cumsum(np.concatenate(([0], pc.binary_length(lines).to_numpy().astype(np.int64) + 1)))
+        named = np.flatnonzero(names.is_valid().to_numpy(zero_copy_only=False))
+        starts.extend(zip(places[named].tolist(), names.take(pa.array(named)).to_pylist()))
+        waiting.append("\n".join([*lines.to_pylist(), ""]).encode())
+        size += len(waiting[-1])
+        if size < wanted:
+            continue
+        data, place, wanted = b"".join(waiting), 0, 0
+        while (body := data.find(END_OF_HEADER, place) + len(END_OF_HEADER)) >= len(END_OF_HEADER):
+            fields = dict(line.split(": ", 1) for line in data[place:body - len(END_OF_HEADER)].decode().split("\r\n")[1:])
+            end = body + int(fields["Content-Length"])
+            if end + len(END_OF_HEADER) > len(data):
+                wanted = end + len(END_OF_HEADER) - place
+                break
+            while starts[0][0] < at + place:  # a payload's line that looks like a record's first
+                starts.popleft()
+            if starts[0][1] != archive:
+                begin, archive = starts[0]
+            yield archive, at + place - begin, fields, memoryview(data)[body:end]
+            place = end + len(END_OF_HEADER)
+        waiting, size, at = [data[place:]], len(data) - place, at + place
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One sorted run of index entries for each archive."""
-    for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            run = []
-            for offset, fields, block in read_records(content.as_py()):
-                kind, url = fields["WARC-Type"], fields.get("WARC-Target-URI")
-                digest = sha1(block).hexdigest() if kind == "response" else fields["WARC-Payload-Digest"].removeprefix("sha1:")
-                size = len(block) if kind == "response" else int(fields["X-Payload-Length"])
-                run.append((url_key(url), fields["WARC-Date"], _page(fields["WARC-Record-ID"]), url, size, digest, kind,
-                            _page(fields.get("WARC-Refers-To")), path.rpartition("/")[2], offset))
-            run.sort(key=_order)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*run), INDEX_TYPES)], schema=INDEX_TYPES)
+    for _, records in groupby(read_records(batches), key=itemgetter(0)):
+        run = []
+        for archive, offset, fields, block in records:
+            kind, url = fields["WARC-Type"], fields.get("WARC-Target-URI")
+            digest = sha1(block).hexdigest() if kind == "response" else fields["WARC-Payload-Digest"].removeprefix("sha1:")
+            size = len(block) if kind == "response" else int(fields["X-Payload-Length"])
+            run.append((url_key(url), fields["WARC-Date"], _page(fields["WARC-Record-ID"]), url, size, digest, kind,
+                        _page(fields.get("WARC-Refers-To")), archive, offset))
+        run.sort(key=_order)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*run), INDEX_TYPES)], schema=INDEX_TYPES)
 
 
 def _order(entry: tuple) -> tuple:
@@ -151,11 +178,13 @@ def capture_histories(spark, path: str) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in lower-case hex) describe the full
     payload, for revisits too; ``refers_to`` is the page whose response holds a revisit's
-    payload; ``archive`` and ``offset`` say where the record is.
+    payload; ``archive`` and ``offset`` say where the record is in the unpacked archive.
     """
     small_batches(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
-    runs = saved(files.mapInArrow(_index, INDEX_SCHEMA), "archive-indexes")
+    # Packed files are never split, so each one's lines come to one task in order.
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.when(F.col("value").startswith("WARC/1.1"), F.col("_metadata.file_name")).alias("archive"))
+    runs = saved(lines.mapInArrow(_index, INDEX_SCHEMA), "archive-indexes")
     return runs.repartitionByRange("url_key", "captured_at", "page_id", "archive", "offset").mapInArrow(_merged, INDEX_SCHEMA)
 
 

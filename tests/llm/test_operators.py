@@ -9,6 +9,7 @@ import os
 import random
 import re
 import string
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -177,9 +178,9 @@ def test_main_text_rules(spark):
 
 
 def test_archives_keep_every_capture(spark):
-    long, other = "é\r\n\r\nWARC/1.1\r\n" * 100, "y" * 1000
+    long, other = "é\r\n\r\nWARC/1.1\r\n" * 100_000, "y" * 1000
     rows = [(1, "http://a.b/x", long), (2, None, long), (9, "http://a.b/x", long), (3, "bad\r\nurl", "short"), (4, "http://c.b", "short"),
-            (5, "http://a.b", None), (None, "http://a.b", other), (6, "http://a.b", other), (6, "http://a.b", other)]
+            (5, "http://a.b", None), (7, "http://a.b", "\r\n"), (8, "http://a.b", "WARC/1.1\n\r"), (None, "http://a.b", other), (6, "http://a.b", other), (6, "http://a.b", other)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = archive_pages(pages, datetime(2026, 1, 1), records_per_file=3).collect()
     first = {long: 9, other: 6}
@@ -220,6 +221,9 @@ def test_neighbours_match_brute_force(spark):
         order = [i for i in np.lexsort((np.arange(len(x)), -scores)) if i != q][:7]
         want |= {(q, r + 1): i for r, i in enumerate(order)}
     assert got == want
+    again = df.unionAll(df).unionAll(df.where("vec_id % 3 = 0"))  # repeated rows take no places
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in
+            nearest_neighbours(again, again.where("vec_id % 20 = 0"), k=7, block_queries=100).collect()} == want
     assert nearest_neighbours(df.limit(0), df).count() == 0
     assert nearest_neighbours(df.where("vec_id < 3"), df.where("vec_id < 3")).count() == 6
 
@@ -237,6 +241,9 @@ def test_shards_are_even_and_repeatable(spark):
     for n in (1, 2, 5, 8, 99, 1000):
         places = spark.range(n).select(permuted(F.col("id"), F.lit(n).cast("long"), 3).alias("p")).collect()
         assert sorted(r["p"] for r in places) == list(range(n))
+    start, total = time.monotonic(), 10 ** 12 + 1  # of so many rows, each costs as little as of a few
+    far = spark.range(20_000).select(permuted(F.col("id"), F.lit(total).cast("long"), 3).alias("p"))
+    assert far.where(f"p BETWEEN 0 AND {total - 1}").distinct().count() == 20_000 and time.monotonic() - start < 20
     rows = spark.createDataFrame([(i,) for i in range(500)] + [(7,)] * 300 + [(None,)] * 9, "id long").withColumn("slot", F.lit("mine"))
     got = [sorted(map(tuple, shuffle_into_shards(rows.repartition(k), 8).collect()), key=str) for k in (1, 5)]
     assert got[0] == got[1]
