@@ -7,11 +7,14 @@ at the firing rows, or grouped aggregates over pane numbers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtable import session
 from flowtable.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, chunk_cuts, running
 
 
@@ -56,56 +59,91 @@ def evicting_count_trigger(df: DataFrame, keys: list[str], order_col: str, value
         *keys, "firing_no", (F.col("_n") + F.col("_m_n")).alias("events"), total.alias("val_sum"))
 
 
-def _next_firing(vals: np.ndarray, start: int, anchor: float, threshold: float) -> int:
-    """Index of the first ``j >= start`` with ``vals[j] - anchor > threshold`` in a strictly
-    rising array (``len(vals)`` when none): a binary search, then the exact test."""
-    slack = 1e-9 * (1.0 + abs(anchor) + abs(threshold))
-    j = start + int(np.searchsorted(vals[start:], anchor + threshold - slack, side="left"))
-    while j < len(vals) and not (vals[j] - anchor > threshold):
-        j += 1
-    return j
-
-
-def _fold_sorted(keys: list[str], order_col: str, value_col: str, threshold: float):
-    """``mapInPandas`` function over candidate rows sorted by (keys, order): walks each
-    key's run, carrying the anchor and firing count across Arrow batches."""
-
-    def fold(batches):
-        cur_key, anchor, fired = object(), None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            n = len(pdf)
-            hashes = pd.util.hash_pandas_object(pdf[keys], index=False).to_numpy()
-            starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-            ends = np.r_[starts[1:], n]
-            vals_all = pdf[value_col].to_numpy(dtype="float64")
-            orders_all = pdf[order_col].to_numpy()
-            out_keys, out_no, out_order = [], [], []
-            for s, e in zip(starts, ends):
-                key = tuple(pdf[k].iat[s] for k in keys)
-                vals = vals_all[s:e]
-                i = 0
-                if key != cur_key:
-                    cur_key, anchor, fired = key, vals[0], 0
-                    i = 1
-                while True:
-                    j = _next_firing(vals, i, anchor, threshold)
-                    if j >= len(vals):
-                        break
-                    fired += 1
-                    anchor = vals[j]
-                    out_keys.append(key)
-                    out_no.append(fired)
-                    out_order.append(orders_all[s + j])
-                    i = j + 1
-            if out_no:
-                out = pd.DataFrame({k: [kv[idx] for kv in out_keys] for idx, k in enumerate(keys)})
-                out["firing_no"] = np.asarray(out_no, dtype="int64")
-                out[order_col] = np.asarray(out_order, dtype="int64")
-                yield out
-
-    return fold
+#: A key's rising values are cut into stretches this many thresholds wide, each solved by itself.
+STRETCH = 1000
+
+
+def _runs(frames: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of sorted ``frames``, one frame for each run of rows that are equal in ``columns``."""
+    parts, last = [], None
+    for frame in frames:
+        if frame.empty:
+            continue
+        ids = pd.util.hash_pandas_object(frame[columns], index=False).to_numpy()
+        cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(frame)]):
+            if parts and ids[start] != last:
+                yield pd.concat(parts) if len(parts) > 1 else parts[0]
+                parts = []
+            parts.append(frame.iloc[start:end])
+            last = ids[start]
+    if parts:
+        yield pd.concat(parts)
+
+
+def _next_firings(values: np.ndarray, threshold: float) -> np.ndarray:
+    """For each of the rising ``values``, the place of the first that exceeds it by more than
+    ``threshold`` (their number where none does)."""
+    slack = 1e-9 * (1.0 + np.abs(values) + threshold)
+    after = np.searchsorted(values, values + threshold - slack)
+    while True:
+        at = np.flatnonzero(after < len(values))
+        at = at[~(values[after[at]] - values[at] > threshold)]
+        if not len(at):
+            return after
+        after[at] += 1
+
+
+def _solve(keys: list[str], value_col: str, threshold: float):
+    """Each stretch for every value that may fire first in it: the last one to fire (``end``) and
+    how many do.  Neighbours with the same outcome share a row, under the ``highest`` of them."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _runs(frames, [*keys, "_stretch"]):
+            values = rows[value_col].to_numpy(dtype="float64")
+            after = _next_firings(values, threshold)
+            entries = min(int(after[0]) + 1, len(values))  # what fired before lies below the stretch
+            end = np.where(after < len(values), after, np.arange(len(values)))
+            fired = (after < len(values)).astype("int64")
+            while (end[end] != end).any():
+                fired, end = fired + fired[end], end[end]
+            end, fired = end[:entries], fired[:entries]
+            last = np.flatnonzero(np.append((end[1:] != end[:-1]) | (fired[1:] != fired[:-1]), True))
+            out = rows[[*keys, "_stretch"]].iloc[:len(last)].copy()
+            yield out.assign(highest=values[last], end=values[end[last]], fired=fired[last] + 1)
+    return run
+
+
+def _link(keys: list[str], threshold: float):
+    """From stretch to stretch of each key: the ``anchor`` and the firings that each starts with.
+    Stretches in which nothing fires are left out; the first has no anchor."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _runs(frames, keys):
+            anchor, fired, done, at, befores = None, -1, None, [], []
+            columns = (rows[c].to_numpy() for c in ("_stretch", "highest", "end", "fired"))
+            for i, (stretch, highest, end, n) in enumerate(zip(*columns)):
+                if stretch != done and (anchor is None or highest - anchor > threshold):
+                    at.append(i)
+                    befores.append((np.nan if anchor is None else anchor, max(fired, 0)))
+                    anchor, fired, done = end, fired + n, stretch
+            out = rows[[*keys, "_stretch"]].iloc[at].copy()
+            out[["anchor", "before"]] = befores
+            yield out.astype({"before": "int64"})
+    return run
+
+
+def _fire(keys: list[str], order_col: str, value_col: str, threshold: float):
+    """The firing rows of every stretch, given what it starts with."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _runs(frames, [*keys, "_stretch"]):
+            values = rows[value_col].to_numpy(dtype="float64")
+            after, anchor, fires = _next_firings(values, threshold), rows["anchor"].iat[0], []
+            i = int(after[0]) if np.isnan(anchor) else int(np.argmax(values - anchor > threshold))
+            while i < len(values):
+                fires.append(i)
+                i = int(after[i])
+            out = rows[[*keys, order_col]].iloc[fires].copy()
+            yield out.assign(firing_no=rows["before"].iat[0] + np.arange(1, len(fires) + 1))[[*keys, "firing_no", order_col]]
+    return run
 
 
 def delta_firings(df: DataFrame, keys: list[str], order_col: str, value_col: str,
@@ -113,22 +151,34 @@ def delta_firings(df: DataFrame, keys: list[str], order_col: str, value_col: str
     """``keys, firing_no, order`` of the rows where ``value - anchor > threshold``.
 
     The key's first row is the anchor and never fires; a firing row becomes the anchor.
-    For ``threshold >= 0`` a firing row always exceeds every earlier value of its key, so
-    only strict new running maxima -- found by a distributed prefix scan -- are folded.
-    The fold is sequential per key: candidates are hash-partitioned by key, sorted by
-    (key, order) within partitions and walked once per partition.
+    For ``threshold >= 0`` a firing row always exceeds every earlier value of its key, so only
+    strict new running maxima -- found by a distributed prefix scan -- can fire.  A key's
+    maxima are cut by value into stretches of ``STRETCH`` thresholds.  Tasks solve the
+    stretches for every row that may fire first in them, a pass over these few outcomes links
+    them into one chain, and the stretches then give their firing rows.  So a key that holds
+    most rows is spread over many tasks.
     """
     if threshold < 0:
         raise ValueError("threshold must be >= 0")
     rows = df.where(F.col(value_col).isNotNull()).select(*keys, order_col, value_col)
     scanned = running(rows, keys, order_col,
                       [Running("_prev_max", "max", F.col(value_col), inclusive=False)], cuts=cuts)
-    candidates = scanned.where(F.col("_prev_max").isNull() | (F.col(value_col) > F.col("_prev_max")))
-    types = dict(df.dtypes)
-    schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["firing_no bigint", f"{order_col} {types[order_col]}"])
-    ordered = (candidates.select(*keys, order_col, value_col).repartition(*keys)
-               .sortWithinPartitions(*keys, order_col))
-    return ordered.mapInPandas(_fold_sorted(keys, order_col, value_col, threshold), schema)
+    stretch = F.floor(F.col(value_col).cast("double") / (STRETCH * threshold or 1.0)).alias("_stretch")
+    path = session.work_dir(df.sparkSession, "rising_values")
+    (scanned.where(F.col("_prev_max").isNull() | (F.col(value_col) > F.col("_prev_max")))
+     .select(*keys, stretch, order_col, value_col).write.parquet(path))
+    rising = df.sparkSession.read.parquet(path)
+    types = dict(rising.dtypes)
+    typed = lambda *names: ", ".join(f"`{n}` {types[n]}" for n in names)
+    by_stretch = lambda rows: rows.repartition(*keys, "_stretch").sortWithinPartitions(*keys, "_stretch", order_col)
+    solved = by_stretch(rising).mapInPandas(
+        _solve(keys, value_col, threshold), f"{typed(*keys, '_stretch')}, highest double, end double, fired bigint")
+    starts = solved.repartition(*keys).sortWithinPartitions(*keys, "_stretch", "highest").mapInPandas(
+        _link(keys, threshold), f"{typed(*keys, '_stretch')}, anchor double, before bigint")
+    place = F.struct(*keys, "_stretch").alias("_place")  # never null itself, so null keys join too
+    started = rising.withColumn("_place", place).join(starts.select(place, "anchor", "before"), "_place").drop("_place")
+    return by_stretch(started).mapInPandas(
+        _fire(keys, order_col, value_col, threshold), f"{typed(*keys)}, firing_no bigint, {typed(order_col)}")
 
 
 def delta_trigger(df: DataFrame, keys: list[str], order_col: str, value_col: str,

@@ -60,6 +60,18 @@ def test_delta_trigger_matches_loop(spark, seed, purge):
     assert_rows_close(rows_of_spark(got), _delta_brute(rows, 10.0, purge))
 
 
+@pytest.mark.parametrize("stretch,threshold", [(2, 10.0), (3, 0.0), (1000, 0.5), (5, 3.25)])
+def test_a_hot_key_fires_alike_in_many_stretches(spark, monkeypatch, stretch, threshold):
+    monkeypatch.setattr(triggers, "STRETCH", stretch)
+    rng, value, rows = random.Random(stretch), -200.0, []
+    for i in range(3000):
+        value += rng.choice([0.0, 0.1, 0.25, 1.0, 3.25, 10.0, -4.0, 60.0 if rng.random() < 0.1 else 0.5])
+        rows.append((i, rng.choice(["hot", "hot", "hot", None, "b"]), value, None))
+    df = spark.createDataFrame(rows, "seq long, k string, v double, note string").repartition(4)
+    got = triggers.delta_firings(df, ["k"], "seq", "v", threshold)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([r[:3] for r in _delta_brute(rows, threshold, False)], key=str)
+
+
 def test_delta_worked_examples(spark):
     rows = [(i, "k", v) for i, v in enumerate([1.0, 5.0, 11.0, 12.0, 0.0, 23.0])]
     df = spark.createDataFrame(rows, "seq long, k string, v double")
