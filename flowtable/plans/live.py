@@ -12,11 +12,8 @@ from flowtable.sinks import epochs
 from flowtable.streaming import delivery
 from flowtable.streaming import lateness as stream_lateness
 from flowtable.streaming import windows as stream_windows
-from flowtable.streaming.extensions import register_source
-from flowtable.tables import read_table
+from flowtable.tables import stream_table
 
-#: At least this many micro-batches, and more where they would hold more rows than this.
-BATCHES, BATCH_ROWS = 4, 10_000_000
 # Watermark delay: rows further behind the newest event time than this are dropped.  It
 # must exceed the disorder of the inputs (tables here span days, with rows hours late).
 DEFAULT_DELAY = "7 days"
@@ -26,14 +23,6 @@ ORDERS_SCHEMA = ("order_id bigint, user_id string, item struct<product:string,pr
                  "ev_ms bigint")
 
 
-def _table_stream(spark: SparkSession, base_dir: str, table: str, schema: str) -> DataFrame:
-    register_source(spark)
-    rows = read_table(spark, base_dir, table).count()
-    return (spark.readStream.format("table_slices").schema(schema)
-            .option("path", f"{base_dir.rstrip('/')}/{table}.parquet").option("partitions", "4")
-            .option("rowsPerBatch", str(min(BATCH_ROWS, max(1, -(-rows // BATCHES))))).load())
-
-
 def stream_tumbling_window_sum(spark: SparkSession, base_dir: str, delay: str = DEFAULT_DELAY,
                                size_ms: int = 5000) -> DataFrame:
     """Per key and 5-second window, count and value sum kept up to date by a streaming
@@ -41,7 +30,7 @@ def stream_tumbling_window_sum(spark: SparkSession, base_dir: str, delay: str =
     Returns the final state of every window."""
     session.configure(spark)
     root = session.work_dir(spark, "stream_window_sums")
-    events = _table_stream(spark, base_dir, "key_events", KEY_EVENTS_SCHEMA)
+    events = stream_table(spark, base_dir, "key_events", KEY_EVENTS_SCHEMA)
     sums = stream_windows.window_sums_stream(events, ["ev_key"], "ev_ms", "val", size_ms, delay)
     delivery.drain(stream_windows.start_epoch_sink(sums, f"{root}/out", f"{root}/checkpoint", "update"))
     schema = "ev_key string, window_start timestamp, window_end timestamp, events bigint, val_sum double"
@@ -55,10 +44,10 @@ def stream_interval_join(spark: SparkSession, base_dir: str, delay: str = DEFAUL
     session.configure(spark)
     root = session.work_dir(spark, "stream_interval_join")
     logins = stream_windows.dedup_stream(
-        _table_stream(spark, base_dir, "logins", LOGINS_SCHEMA).select("login_id", "user_id", "name", "login_ms"),
+        stream_table(spark, base_dir, "logins", LOGINS_SCHEMA).select("login_id", "user_id", "name", "login_ms"),
         ["login_id"], "login_ms", delay, event_ts="_login_ts")
     orders = stream_windows.dedup_stream(
-        _table_stream(spark, base_dir, "order_events", ORDERS_SCHEMA).select(
+        stream_table(spark, base_dir, "order_events", ORDERS_SCHEMA).select(
             "order_id", "user_id", F.col("item.product").alias("product"), "ev_ms"),
         ["order_id"], "ev_ms", delay, event_ts="_order_ts")
     pairs = stream_windows.interval_join_stream(logins, orders, "user_id", "_login_ts", "_order_ts", -2000, 2000)
@@ -75,7 +64,7 @@ def stream_publish_dedup(spark: SparkSession, base_dir: str, delay: str = DEFAUL
     are dropped as they arrive (the first copy seen wins)."""
     session.configure(spark)
     root = session.work_dir(spark, "stream_publish_dedup")
-    log = _table_stream(spark, base_dir, "msg_log", delivery.LOG_SCHEMA)
+    log = stream_table(spark, base_dir, "msg_log", delivery.LOG_SCHEMA)
     unique = stream_windows.dedup_stream(log, ["msg_id"], None, delay, ts_col="log_ts").select(
         "msg_id", "topic", "part_no", "offset", "payload")
     delivery.drain(stream_windows.start_epoch_sink(unique, f"{root}/out", f"{root}/checkpoint", "append"))
@@ -90,7 +79,7 @@ def stream_late_event_side_output(spark: SparkSession, base_dir: str, delay_ms:
     too-late rows; returns the classification."""
     session.configure(spark)
     root = session.work_dir(spark, "stream_late_events")
-    events = _table_stream(spark, base_dir, "key_events", KEY_EVENTS_SCHEMA).select("seq", "ev_key", "ev_ms", "val")
+    events = stream_table(spark, base_dir, "key_events", KEY_EVENTS_SCHEMA).select("seq", "ev_key", "ev_ms", "val")
     classifier = stream_lateness.LateClassifier(root, "seq", "ev_ms", size_ms, delay_ms, lateness_ms)
     delivery.drain(stream_lateness.start_late_classifier(events, classifier, f"{root}/checkpoint"))
     return stream_lateness.read_classified(spark, root)
@@ -101,7 +90,7 @@ def stream_sql_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     streaming query runs in update mode and the final count of every word is returned."""
     session.configure(spark)
     root = session.work_dir(spark, "stream_sql_word_count")
-    log = _table_stream(spark, base_dir, "msg_log", delivery.LOG_SCHEMA)
+    log = stream_table(spark, base_dir, "msg_log", delivery.LOG_SCHEMA)
     log.createOrReplaceTempView("log_stream")
     counts = spark.sql(
         "SELECT word, count(*) AS count FROM ("

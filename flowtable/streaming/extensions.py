@@ -65,18 +65,27 @@ class RowRange(InputPartition):
         self.end = end
 
 
+def _file_system(options: dict) -> tuple:
+    """The file system that holds the table, and the table's path in it."""
+    import pyarrow.fs as pafs
+
+    path = options["path"].replace("file://", "", 1)
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+
+
 class _Table:
-    """The Parquet files of a table, a single file or a folder, as one run of rows."""
+    """The Parquet files of a table, a single file or a folder, as one run of rows.
+
+    Making one reads the footer of every file, so only the planning process does.
+    """
 
     def __init__(self, options: dict):
         import pyarrow.dataset as ds
-        import pyarrow.fs as pafs
 
-        path = options["path"].replace("file://", "", 1)
-        self.fs, base = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+        fs, base = _file_system(options)
         self.parts = int(options.get("partitions", "1"))
         self.files = [(f.path, f.metadata.num_rows)
-                      for f in sorted(ds.dataset(base, filesystem=self.fs, format="parquet").get_fragments(), key=lambda f: f.path)]
+                      for f in sorted(ds.dataset(base, filesystem=fs, format="parquet").get_fragments(), key=lambda f: f.path)]
         self.rows = sum(n for _, n in self.files)
 
     def ranges(self, start: int, end: int) -> list[RowRange]:
@@ -89,22 +98,24 @@ class _Table:
             first += n
         return out
 
-    def read(self, part: RowRange) -> Iterator:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
 
-        with self.fs.open_input_file(part.file) as source:
-            pf = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-            # Some writers leave out that instants are UTC; the stream needs it.
-            schema = pa.schema([pa.field(f.name, pa.timestamp("us", "UTC")) if pa.types.is_timestamp(f.type) else f
-                                for f in pf.schema_arrow])
-            offset = 0
-            for group in range(pf.metadata.num_row_groups):
-                n = pf.metadata.row_group(group).num_rows
-                low, high = max(part.start, offset), min(part.end, offset + n)
-                if low < high:
-                    yield from pf.read_row_group(group).slice(low - offset, high - low).cast(schema).to_batches()
-                offset += n
+def _read(options: dict, part: RowRange) -> Iterator:
+    """The rows of one partition, from its own file alone."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    with _file_system(options)[0].open_input_file(part.file) as source:
+        pf = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+        # Some writers leave out that instants are UTC; the stream needs it.
+        schema = pa.schema([pa.field(f.name, pa.timestamp("us", "UTC")) if pa.types.is_timestamp(f.type) else f
+                            for f in pf.schema_arrow])
+        offset = 0
+        for group in range(pf.metadata.num_row_groups):
+            n = pf.metadata.row_group(group).num_rows
+            low, high = max(part.start, offset), min(part.end, offset + n)
+            if low < high:
+                yield from pf.read_row_group(group).slice(low - offset, high - low).cast(schema).to_batches()
+            offset += n
 
 
 class _SliceReader(DataSourceReader):
@@ -116,29 +127,32 @@ class _SliceReader(DataSourceReader):
         return table.ranges(0, table.rows)
 
     def read(self, partition: RowRange):
-        yield from _Table(self.options).read(partition)
+        yield from _read(self.options, partition)
 
 
 class _SliceStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.options = dict(options)
         self.rows_per_batch = int(options.get("rowsPerBatch", "100000"))
-        self.total = _Table(self.options).rows
+        self.table = _Table(self.options)
         self.current = 0
 
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "table": None}  # tasks get their own partition only
+
     def initialOffset(self) -> dict:
         return {"row": 0}
 
     def latestOffset(self) -> dict:
-        self.current = min(self.total, self.current + self.rows_per_batch)
+        self.current = min(self.table.rows, self.current + self.rows_per_batch)
         return {"row": self.current}
 
     def partitions(self, start: dict, end: dict):
         self.current = max(self.current, end["row"])
-        return _Table(self.options).ranges(start["row"], end["row"])
+        return self.table.ranges(start["row"], end["row"])
 
     def read(self, partition: RowRange):
-        yield from _Table(self.options).read(partition)
+        yield from _read(self.options, partition)
 
     def commit(self, end: dict) -> None:
         return None

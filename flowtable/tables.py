@@ -11,10 +11,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
-    """``<base_dir>/<name>.parquet``, one file or a folder that still grows, as a stream."""
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema: str, files_at_once: int = 200) -> DataFrame:
+    """``<base_dir>/<name>.parquet``, one file or a folder that still grows, as a stream whose
+    micro-batches take at most ``files_at_once`` files."""
     # A file stream takes a folder or a pattern; the pattern matches the table in both forms.
-    return spark.readStream.schema(schema).parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_at_once).parquet(
+        f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
