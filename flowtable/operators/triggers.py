@@ -63,22 +63,29 @@ def evicting_count_trigger(df: DataFrame, keys: list[str], order_col: str, value
 STRETCH = 1000
 
 
-def _runs(frames: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
-    """The rows of sorted ``frames``, one frame for each run of rows that are equal in ``columns``."""
-    parts, last = [], None
+def _runs(frames: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Sorted ``frames`` put together so that none ends within a run of rows that are equal in
+    ``columns``, each with the first and last place of its runs."""
+    held, last = [], None
+
+    def whole(parts: list[pd.DataFrame]):
+        rows = pd.concat(parts, ignore_index=True)
+        ids = pd.util.hash_pandas_object(rows[columns], index=False).to_numpy()
+        cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(rows)]
+        return rows, list(zip(cuts, cuts[1:]))
+
     for frame in frames:
         if frame.empty:
             continue
         ids = pd.util.hash_pandas_object(frame[columns], index=False).to_numpy()
-        cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(frame)]):
-            if parts and ids[start] != last:
-                yield pd.concat(parts) if len(parts) > 1 else parts[0]
-                parts = []
-            parts.append(frame.iloc[start:end])
-            last = ids[start]
-    if parts:
-        yield pd.concat(parts)
+        begins = np.flatnonzero(np.append(bool(held) and ids[0] != last, ids[1:] != ids[:-1]))
+        if len(begins):
+            yield whole([*held, frame.iloc[:begins[-1]]])
+            held, frame = [], frame.iloc[begins[-1]:]
+        held.append(frame)
+        last = ids[-1]
+    if held:
+        yield whole(held)
 
 
 def _next_firings(values: np.ndarray, threshold: float) -> np.ndarray:
@@ -98,18 +105,21 @@ def _solve(keys: list[str], value_col: str, threshold: float):
     """Each stretch for every value that may fire first in it: the last one to fire (``end``) and
     how many do.  Neighbours with the same outcome share a row, under the ``highest`` of them."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _runs(frames, [*keys, "_stretch"]):
-            values = rows[value_col].to_numpy(dtype="float64")
-            after = _next_firings(values, threshold)
-            entries = min(int(after[0]) + 1, len(values))  # what fired before lies below the stretch
-            end = np.where(after < len(values), after, np.arange(len(values)))
-            fired = (after < len(values)).astype("int64")
-            while (end[end] != end).any():
-                fired, end = fired + fired[end], end[end]
-            end, fired = end[:entries], fired[:entries]
-            last = np.flatnonzero(np.append((end[1:] != end[:-1]) | (fired[1:] != fired[:-1]), True))
-            out = rows[[*keys, "_stretch"]].iloc[:len(last)].copy()
-            yield out.assign(highest=values[last], end=values[end[last]], fired=fired[last] + 1)
+        for rows, runs in _runs(frames, [*keys, "_stretch"]):
+            everything, found = rows[value_col].to_numpy(dtype="float64"), []
+            for start, stop in runs:
+                values = everything[start:stop]
+                after = _next_firings(values, threshold)
+                entries = min(int(after[0]) + 1, len(values))  # what fired before lies below the stretch
+                end = np.where(after < len(values), after, np.arange(len(values)))
+                fired = (after < len(values)).astype("int64")
+                while (end[end] != end).any():
+                    fired, end = fired + fired[end], end[end]
+                end, fired = end[:entries], fired[:entries]
+                last = np.flatnonzero(np.append((end[1:] != end[:-1]) | (fired[1:] != fired[:-1]), True))
+                found.append((np.full(len(last), start), values[last], values[end[last]], fired[last] + 1))
+            at, highest, end, fired = map(np.concatenate, zip(*found))
+            yield rows[[*keys, "_stretch"]].iloc[at].assign(highest=highest, end=end, fired=fired)
     return run
 
 
@@ -117,32 +127,36 @@ def _link(keys: list[str], threshold: float):
     """From stretch to stretch of each key: the ``anchor`` and the firings that each starts with.
     Stretches in which nothing fires are left out; the first has no anchor."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _runs(frames, keys):
-            anchor, fired, done, at, befores = None, -1, None, [], []
-            columns = (rows[c].to_numpy() for c in ("_stretch", "highest", "end", "fired"))
-            for i, (stretch, highest, end, n) in enumerate(zip(*columns)):
-                if stretch != done and (anchor is None or highest - anchor > threshold):
-                    at.append(i)
-                    befores.append((np.nan if anchor is None else anchor, max(fired, 0)))
-                    anchor, fired, done = end, fired + n, stretch
-            out = rows[[*keys, "_stretch"]].iloc[at].copy()
-            out[["anchor", "before"]] = befores
-            yield out.astype({"before": "int64"})
+        for rows, runs in _runs(frames, keys):
+            columns, at, starts = [rows[c].to_numpy() for c in ("_stretch", "highest", "end", "fired")], [], []
+            for start, stop in runs:
+                anchor, fired, done = None, -1, None
+                for i, (stretch, highest, end, n) in enumerate(zip(*[c[start:stop].tolist() for c in columns]), start):
+                    if stretch != done and (anchor is None or highest - anchor > threshold):
+                        at.append(i)
+                        starts.append((np.nan if anchor is None else anchor, max(fired, 0)))
+                        anchor, fired, done = end, fired + n, stretch
+            anchors, before = zip(*starts)
+            yield rows[[*keys, "_stretch"]].iloc[at].assign(anchor=anchors, before=before)
     return run
 
 
 def _fire(keys: list[str], order_col: str, value_col: str, threshold: float):
     """The firing rows of every stretch, given what it starts with."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _runs(frames, [*keys, "_stretch"]):
-            values = rows[value_col].to_numpy(dtype="float64")
-            after, anchor, fires = _next_firings(values, threshold), rows["anchor"].iat[0], []
-            i = int(after[0]) if np.isnan(anchor) else int(np.argmax(values - anchor > threshold))
-            while i < len(values):
-                fires.append(i)
-                i = int(after[i])
-            out = rows[[*keys, order_col]].iloc[fires].copy()
-            yield out.assign(firing_no=rows["before"].iat[0] + np.arange(1, len(fires) + 1))[[*keys, "firing_no", order_col]]
+        for rows, runs in _runs(frames, [*keys, "_stretch"]):
+            everything, anchors, before = (rows[c].to_numpy() for c in (value_col, "anchor", "before"))
+            fires, numbers = [], []
+            for start, stop in runs:
+                values, anchor, number = everything[start:stop].astype("float64"), anchors[start], before[start]
+                after = _next_firings(values, threshold).tolist()
+                i = after[0] if np.isnan(anchor) else int(np.argmax(values - anchor > threshold))
+                while i < len(values):
+                    number += 1
+                    fires.append(start + i)
+                    numbers.append(number)
+                    i = after[i]
+            yield rows[[*keys, order_col]].iloc[fires].assign(firing_no=np.array(numbers, "int64"))[[*keys, "firing_no", order_col]]
     return run
 
 
