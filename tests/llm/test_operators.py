@@ -294,6 +294,15 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark, folder):
     assert corpus_pipeline.run(spark, folder).where("size(token_ids) <> n_tokens").count() == 0
 
 
+def test_pipeline_stages_leave_clashing_columns_alone(spark):
+    docs = read_table(spark, SMALL, "documents").select(
+        F.lit("s").alias("score"), "doc_id", F.lit(1).alias("_row"), "text", F.lit(2).alias("_"), F.lit(3).alias("others"), F.lit(4).alias("a.b"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, SMALL)
+        assert kept.columns == docs.columns
+        assert kept.drop("doc_id", "text").distinct().collect() == [("s", 1, 2, 3, 4)]
+
+
 def test_jobs_return_a_row_for_every_row(spark):
     for job, table in ((jobs.page_main_text, "pages"), (jobs.page_capture_histories, "pages"), (jobs.document_shards, "documents"),
                        (jobs.document_benchmark_overlap, "documents"), (jobs.document_quality_scores, "documents"),
