@@ -4,10 +4,20 @@ The tree's states are frequent runs of words whose next word is distributed diff
 after the run's own suffix.  A word's probability comes from the longest state that ends
 right before it, smoothed with those of its shorter suffixes and, at the root, with the
 add-one share of the word in all training tokens.
+
+The tree is a Spark table, so it may grow with the corpus.  Its logarithms are stored as
+weights that add up.  With ``c`` a state, ``s`` a word and ``c'`` the suffix of ``c``::
+
+    log p(s | c) = log p(s | c') + backoff(c) + surplus(c s)
+
+where ``surplus`` is 0 for runs that aren't frequent.  Every occurrence of ``c`` in a text has
+exactly one next word.  So a text's score is the sum of one weight for each run in it, and
+runs can be looked up by a join, in any order.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtable.llm.phrases import _marked, _marks
 from flowtable.llm.scratch import saved, small_batches
-from flowtable.llm.words import NON_SPACE, hash_words, text_slices
+from flowtable.llm.words import NON_SPACE, hash_words, mix, text_slices
 
 #: The hash of the token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
-_SHIFT = np.int64(20)
+_FACTOR = np.uint64(0xA0761D6478BD642F)
 
 
 def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,130 +45,149 @@ def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return tokens, starts
 
 
-def _found(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """1 + the place of each value in a sorted table, or 0 where it isn't there."""
-    if not len(table):
-        return np.zeros(len(values), np.int64)
-    at = np.searchsorted(table, values)
-    at[at == len(table)] = 0
-    return np.where(table[at] == values, at + 1, 0)
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of a run from those of the run without its last and without its first word."""
+    return mix(context * _FACTOR + suffix)
 
 
-class SuffixTree:
-    """Frequent words and word runs with their counts; ``grams[k]`` has those of k + 2 words.
+def run_ends(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Where runs of ``size`` tokens end.  An end token may begin or end a run, not be inside."""
+    whole = np.ones(len(tokens), bool)
+    whole[:max(size - 1, 1)] = False
+    for back in range(1, size - 1):
+        whole[back:] &= tokens[:-back] != END
+    return np.flatnonzero(whole)
+
+
+def _count_words(tokens: np.ndarray) -> tuple[np.ndarray]:
+    return tokens[1:],
 
-    A run is coded by the number of its run without the last word, shifted, plus the number
-    of that word.  Numbers start at 1; 0 stands for anything infrequent.
-    """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, frequent: int, tokens: int, distinct: int, weight: float = 5.0):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.room = tokens + distinct + 1
-        often = self.counts >= frequent
-        self.number = np.concatenate(([0], np.cumsum(often) * often))  # of frequent words, by place
-        self.end = int(self.number[_found(self.words, np.array([END]))[0]])
-        self.shares = (np.concatenate(([0], self.counts[often])) + 1) / self.room
-        self.weight = weight
-        self.totals = [np.concatenate(([0], self.counts[often])).astype(float)]
-        self.suffixes: list[np.ndarray] = []
-        self.grams: list[tuple[np.ndarray, np.ndarray]] = []
-        self.states: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def runs(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For contexts of 1, 2, ... words: the number of the context before each symbol, and
-        the code of context and symbol (0 where either is infrequent)."""
-        ending = symbols
-        for k in range(len(self.grams) + 1):
-            context = np.concatenate(([0], ending[:-1]))
-            if k:  # a context of several words doesn't reach back past an end
-                context[1:][symbols[:-1] == self.end] = 0
-            code = np.where((context > 0) & (symbols > 0) & (ending > 0), context << _SHIFT | symbols, 0)
-            yield context, code
-            if k < len(self.grams):
-                ending = _found(self.grams[k][0], code)
-
-    def grow(self, codes: np.ndarray, counts: np.ndarray, divergence: float) -> None:
-        """Add the frequent runs that are one word longer, and keep as states the contexts
-        whose next words diverge from their suffix's by ``divergence`` nats a word."""
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order].astype(float)
-        context, symbol = codes >> _SHIFT, codes & ((1 << 20) - 1)
-        suffix = symbol if not self.grams else _found(self.grams[-1][0], self.suffixes[-1][context] << _SHIFT | symbol)
-        total = self.totals[-1]
-        shorter = self.shares[symbol]
-        chain = context
-        lower = []
-        for k in range(len(self.grams) - 1, -1, -1):
-            chain = self.suffixes[k][chain]
-            lower.append((k, chain))
-        for k, state in reversed(lower):
-            shorter = self._smoothed(k, state, _found(self.grams[k][0], state << _SHIFT | symbol), shorter)
-        gain = np.bincount(context, counts * np.log(counts / np.maximum(total[context], 1) / shorter), len(total))
-        seen = np.bincount(context, counts, len(total))
-        spare = np.maximum(total - seen, 0) + self.weight
-        self.states.append((gain >= divergence * np.maximum(total, 1), spare, spare + seen))
-        self.grams.append((codes, np.concatenate(([0], counts))))
-        self.suffixes.append(np.concatenate(([0], suffix)))
-        self.totals.append(np.concatenate(([0], counts)))
-
-    def _smoothed(self, k: int, context: np.ndarray, gram: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Next-word chances after contexts of ``k + 1`` words, given those after their suffixes."""
-        state, spare, whole = self.states[k]
-        seen = self.grams[k][1][gram]
-        return np.where(state[context] & (context > 0), (seen + spare[context] * shorter) / whole[context], shorter)
-
-    def chances(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: its place among the known words (0 if not there), its root chance
-        and its chance in context, both as if the root chance of unknown places were 1."""
-        place = _found(self.words, tokens)
-        root = np.where(place > 0, (np.concatenate(([0], self.counts))[place] + 1) / self.room, 1.0)
-        chance = root
-        for k, (context, code) in zip(range(len(self.grams)), self.runs(self.number[place])):
-            chance = self._smoothed(k, context, _found(self.grams[k][0], code), chance)
-        return place, root, chance
-
-
-def _counted(column: str, codes_of, limit: int = 4 << 20):
-    """Counts of the values that ``codes_of`` finds in the texts, once per few million."""
+def _count_runs(size: int, table, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and suffix of each run of ``size`` tokens whose context and suffix are frequent."""
+    parts = tokens
+    for _ in range(size - 2):
+        parts = np.concatenate((parts[:1], _joined(parts[:-1], parts[1:])))
+    frequent = _marked(table.value, parts)
+    at = run_ends(tokens, size)
+    at = at[frequent[at] & frequent[at - 1]]
+    return parts[at - 1], parts[at]
+
+
+def _count(texts: DataFrame, runs_of, names: list[str], limit: int = 2 << 20) -> DataFrame:
+    """How often each run that ``runs_of`` finds occurs; runs are added up once per ``limit``
+    of them before they are sent on."""
+    def flush(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*held)]
+        if len(columns) == 1:
+            columns[0], n = np.unique(columns[0], return_counts=True)
+        else:
+            _, first, n = np.unique(_joined(*columns), return_index=True, return_counts=True)
+            columns = [c[first] for c in columns]
+        for i in range(0, len(n), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(c[i:i + (1 << 16)]) for c in (*(c.view(np.int64) for c in columns), n)], [*names, "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush():
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            for i in range(0, len(values), 1 << 16):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values[i:i + (1 << 16)].view(np.int64)), pa.array(counts[i:i + (1 << 16)])], [column, "n"])
         held, size = [], 0
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                held.append(codes_of(token_stream(data, offsets)[0]))
-                size += len(held[-1])
+                held.append(runs_of(token_stream(data, offsets)[0]))
+                size += len(held[-1][0])
                 if size >= limit:
-                    yield from flush()
+                    yield from flush(held)
                     held, size = [], 0
         if size:
-            yield from flush()
-    return run
+            yield from flush(held)
 
+    schema = ", ".join(f"{name} long" for name in (*names, "n"))
+    return texts.mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
-def _count(texts: DataFrame, codes_of) -> DataFrame:
-    return texts.mapInArrow(_counted("value", codes_of), "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, suffix = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "suffix"))
+        yield pa.RecordBatch.from_arrays([pa.array(_joined(context, suffix).view(np.int64)), *batch.columns],
+                                         ["key", "context", "suffix", "n"])
 
-def _columns(counted: DataFrame) -> list[np.ndarray]:
-    return [c.to_numpy() for c in counted.select("value", "n").toArrow().columns]
+
+def _grow(runs: DataFrame, shorter: DataFrame, divergence: float, prior: float) -> tuple[DataFrame, DataFrame]:
+    """States among the contexts of ``runs``, and the runs with their chances and weights.
+
+    A context is a state if its next words diverge from its suffix's by ``divergence`` nats a
+    word.  ``prior`` is how many words the suffix's distribution counts for in addition to
+    those after the context that belong to no frequent run.
+    """
+    runs = saved(runs.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+                 .join(shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix"), "tree-runs")
+    states = (runs.groupBy("context", "total")
+              .agg(F.sum("n").alias("seen"), F.sum(F.expr("n * ln(n / total / shorter)")).alias("gain"))
+              .where(F.col("gain") >= F.col("total") * divergence)
+              .withColumn("spare", F.expr("greatest(total - seen, 0)") + F.lit(float(prior)))
+              .select("context", F.col("total").alias("n"), "spare", (F.col("spare") + F.col("seen")).alias("whole"),
+                      F.expr("log10(spare / (spare + seen))").alias("backoff")))
+    grown = (runs.join(states.drop("n"), "context", "left")
+             .withColumn("chance", F.expr("coalesce((n + spare * shorter) / whole, shorter)"))
+             .select("key", "n", "chance", F.expr("coalesce(log10(chance / shorter) - backoff, 0D)").alias("weight")))
+    return states, saved(grown, "tree-level")
+
+
+def _most_frequent(entries: DataFrame, limit: int) -> DataFrame:
+    """The entries from the smallest count on that at most ``limit`` reach, by quarter powers of two."""
+    steps = entries.groupBy(F.floor(F.log2("n") * 4).alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("k"))
+    least, held = None, 0
+    for row in steps.orderBy(F.desc("step")).collect():
+        held += row["k"]
+        if held > limit:
+            break
+        least = row["least"]
+    return entries.where(F.col("n") >= F.lit(least))
+
+
+class _Weights:
+    """The most frequent entries of the tree, and marks for all others."""
+
+    def __init__(self, entries: DataFrame, limit: int):
+        top = _most_frequent(entries, limit).select("key", "base", "weight").toArrow()
+        keys = top["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(2 ** 64 - 1))
+        self.base, self.weight = (np.append(top[c].to_numpy()[order], 0.0) for c in ("base", "weight"))
+        self.marks = _marks(entries.select(F.col("key").alias("print")))
+
+    def find(self, tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each place: whether its word is known, its base score and the weights of all runs
+        that end there; then places and keys of what may be among the other entries."""
+        known, base, weight = np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.zeros(len(tokens))
+        places, others, keys = [], [], tokens
+        for size in range(1, longest + 1):
+            if size > 1:
+                keys = np.concatenate((keys[:1], _joined(keys[:-1], keys[1:])))
+            at = run_ends(tokens, size)
+            at = at[_marked(self.marks, keys[at])]
+            own = keys[at]
+            entry = np.searchsorted(self.keys[:-1], own)
+            here = self.keys[entry] == own
+            found, entry = at[here], entry[here]
+            weight[found] += self.weight[entry]
+            if size == 1:
+                base[found] = self.base[entry]
+                known[found] = 1
+            places.append(at[~here])
+            others.append(own[~here])
+        places, others = np.concatenate(places), np.concatenate(others)
+        order = np.argsort(places, kind="stable")
+        return known, base, weight, places[order], others[order]
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", depth: int = 2,
-                growth: float = 1000, divergence: float = 0.01, known_words: int = 1 << 18) -> DataFrame:
+                least: int = 16, divergence: float = 0.01, prior: float = 5, at_hand: int = 1 << 20) -> DataFrame:
     """Score all texts of ``docs`` with a tree learned from those that aren't ``held_out``.
 
     Tokens are the white-space separated words, with A to Z in lower case, and one end for
-    each text.  A run of words (up to ``depth + 1``) is kept if it occurs at least
-    ``N ** (2 / 3) / growth`` times among ``N`` training tokens.  So the tree grows with the
-    corpus, but more slowly: it has at most ``growth * N ** (1 / 3)`` runs of each length, and
-    of words as unevenly used as in prose about a tenth of that, which fits a task at 100 TB.
-    Counts of all words stay distributed: a text's words beyond the ``known_words`` most
-    frequent are looked up with a join.
+    each text.  All words are counted, and all runs of up to ``depth + 1`` words that occur
+    ``least`` times, however large the corpus is.  The tree stays distributed.  Tasks hold its
+    ``at_hand`` most frequent entries and look the others up with a join, so no key of that
+    join is a frequent one.
 
     Returns, for each row, ``id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur
     in training), ``train_tokens``, ``base_score`` (log10 of the text's chance by add-one
@@ -169,54 +199,42 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.col(text_column).alias("text"))
     training = texts.where("NOT held_out").select("text")
-    words = saved(_count(training, lambda tokens: tokens[1:]), "word-counts")
+    words = saved(_count(training, _count_words, ["key"]), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    room = float(tokens + distinct + 1)
 
-    # The smallest count that at most known_words words reach, by quarter powers of two.
-    sizes = words.groupBy(F.floor(F.log2("n") * 4).alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("k"))
-    least, held = tokens + 1, 0
-    for row in sizes.orderBy(F.desc("step")).collect():
-        held += row["k"]
-        if held > known_words:
-            break
-        least = row["least"]
-    known, counts = _columns(words.where(F.col("n") >= least))
-    frequent = max(2, least, int(np.ceil(tokens ** (2 / 3) / growth)))
-    tree = SuffixTree(known.view(np.uint64), counts, frequent, tokens, distinct)
-    for _ in range(depth):
-        sent = spark.sparkContext.broadcast(tree)
-
-        def longest(found: np.ndarray, sent=sent) -> np.ndarray:
-            tree = sent.value
-            code = [code for _, code in tree.runs(tree.number[_found(tree.words, found)])][-1][1:]
-            return code[code > 0]
-
-        tree.grow(*_columns(_count(training, longest).where(F.col("n") >= frequent)), divergence)
-    sent = spark.sparkContext.broadcast(tree)
+    level = words.where(F.col("n") >= least).withColumn("chance", (F.col("n") + 1) / F.lit(room))
+    entries = [words.select("key", "n", F.log10((F.col("n") + 1) / F.lit(room)).alias("base"), F.lit(0.0).alias("weight"))]
+    for size in range(2, depth + 2):
+        table = spark.sparkContext.broadcast(_marks(level.select(F.col("key").alias("print"))))
+        runs = _count(training, functools.partial(_count_runs, size, table), ["context", "suffix"]).where(F.col("n") >= least)
+        states, level = _grow(runs.mapInArrow(_with_keys, "key long, context long, suffix long, n long"), level, divergence, prior)
+        entries += [states.select(F.col("context").alias("key"), "n", F.lit(0.0).alias("base"), F.col("backoff").alias("weight")),
+                    level.select("key", "n", F.lit(0.0).alias("base"), "weight")]
+    tree = saved(functools.reduce(DataFrame.unionAll, entries).groupBy("key")
+                 .agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))
+                 .where("base <> 0 OR weight <> 0"), "suffix-tree")
+    sent = spark.sparkContext.broadcast(_Weights(tree, at_hand))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
                 found, starts = token_stream(data, offsets)
-                place, root, chance = sent.value.chances(found)
+                *sums, places, others = sent.value.find(found, depth + 1)
                 rows = batch.slice(first, last - first)
-                add = lambda v: np.add.reduceat(v, starts[:-1])
-                rare = np.flatnonzero(place[1:] == 0) + 1
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), rows.column("held_out"), pa.array(np.diff(starts)), pa.array(add((place > 0).astype(np.int64))),
-                     pa.array(add(np.log10(root))), pa.array(add(np.log10(chance))),
-                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, starts), pa.int32()),
-                                              pa.array(found[rare].view(np.int64)))],
-                    ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    [rows.column("id"), rows.column("held_out"), pa.array(np.diff(starts)),
+                     *(pa.array(np.add.reduceat(s, starts[:-1])) for s in sums),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(places, starts), pa.int32()), pa.array(others.view(np.int64)))],
+                    ["id", "held_out", "n_tokens", "known", "base", "weight", "others"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    scored = saved(texts.mapInArrow(run, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, "
-                                         "score double, rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
-    room = float(tokens + distinct + 1)
-    rare = (scored.select("row", F.explode("rare").alias("value")).join(words, "value", "left").groupBy("row")
-            .agg(F.count("n").alias("rare_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(room))).alias("rare_score")))
-    rest = F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base_score") + rest).alias("base_score"),
-        (F.col("score") + rest).alias("score"))
+    scored = saved(texts.mapInArrow(run, f"id {id_type}, held_out boolean, n_tokens long, known long, base double, weight double, "
+                                         "others array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
+    rest = (scored.select("row", F.explode("others").alias("key")).join(tree.drop("n"), "key").groupBy("row")
+            .agg(F.count_if(F.col("base") < 0).alias("more_known"), F.sum("base").alias("more_base"), F.sum("weight").alias("more_weight")))
+    both = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+    base = both("base") - (F.col("n_tokens") - both("known")) * F.log10(F.lit(room))
+    return scored.join(rest, "row", "left").select(
+        "id", "held_out", "n_tokens", both("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + both("weight")).alias("score"))

@@ -3,6 +3,7 @@
 All texts, pages and vectors here are made up for the tests.
 """
 
+import functools
 import hashlib
 import itertools
 import os
@@ -272,6 +273,52 @@ def test_suffix_tree_beats_word_shares_on_new_texts(spark):
     assert score_texts(docs_of(spark, ["a b"]), F.lit(True)).first()["n_known"] == 0
 
 
+def chances_by_definition(train, least, divergence=0.01, prior=5, depth=2):
+    """The chance of a word after a context under a tree of nested dictionaries."""
+    runs = Counter()
+    for words in train:
+        row = ["<end>", *words, "<end>"]
+        for size in range(1, depth + 2):
+            runs.update(tuple(row[i - size + 1:i + 1]) for i in range(max(1, size - 1), len(row)))
+    tokens, distinct = (f(n for r, n in runs.items() if len(r) == 1) for f in (sum, lambda n: len(list(n))))
+    after = {}
+    for run, n in runs.items():
+        if len(run) > 1 and n >= least:
+            after.setdefault(run[:-1], {})[run[-1]] = n
+
+    def chance(context, word):
+        if not context:
+            return (runs[word,] + 1) / (tokens + distinct + 1)
+        shorter, total, follow = chance(context[1:], word), runs[context], after.get(context, {})
+        gain = sum(n * np.log(n / total / chance(context[1:], w)) for w, n in follow.items())
+        if not follow or gain < divergence * total:
+            return shorter
+        spare = max(total - sum(follow.values()), 0) + prior
+        return (follow.get(word, 0) + spare * shorter) / (spare + sum(follow.values()))
+
+    return functools.cache(chance)
+
+
+@pytest.mark.parametrize("at_hand", [1 << 20, 30, 0])
+def test_suffix_tree_scores_match_their_definition(spark, at_hand):
+    rng = random.Random(9)
+    follow = {w: rng.choices(VOCABULARY, k=4) for w in VOCABULARY}
+    texts = [None, "", "The", "unheard"]
+    for i in range(150):
+        words = [rng.choice(VOCABULARY)]
+        while len(words) < 30:
+            words.append(rng.choice(follow[words[-1]] if words[-1] in follow and rng.random() < 0.8 else VOCABULARY + [f"x{i}"]))
+        texts.append(" ".join(words))
+    split = [(t or "").lower().split() for t in texts]
+    chance = chances_by_definition([w for i, w in enumerate(split) if i % 7 != 2], least=6)
+    docs = docs_of(spark, texts)
+    for row in score_texts(docs, F.col("doc_id") % 7 == 2, least=6, at_hand=at_hand).collect():
+        words = ["<end>", *split[row["id"]], "<end>"]
+        want = sum(np.log10(chance(tuple(words[max(i - 2, 0):i]), words[i])) for i in range(1, len(words)))
+        assert row["score"] == pytest.approx(want), texts[row["id"]]
+    assert score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
 def test_quality_of_documents_kept_from_training(spark):
     docs, labels = (read_table(spark, SF, t) for t in ("documents", "labels"))
     model = fit_quality(docs, labels.where("doc_id % 5 <> 0"))
