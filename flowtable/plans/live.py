@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtable import session
-from flowtable.functions.text import ASCII_WHITESPACE
+from flowtable.functions.text import ASCII_WHITESPACE, ascii_tokens
+from flowtable.operators import words
 from flowtable.sinks import epochs
 from flowtable.streaming import delivery
 from flowtable.streaming import lateness as stream_lateness
 from flowtable.streaming import windows as stream_windows
+from flowtable.streaming.metrics import BatchMetrics
 from flowtable.tables import stream_table
 
 # Watermark delay: rows further behind the newest event time than this are dropped.  It
@@ -99,3 +101,35 @@ def stream_sql_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
         args={"whitespace": ASCII_WHITESPACE})
     delivery.drain(stream_windows.start_epoch_sink(counts, f"{root}/out", f"{root}/checkpoint", "update"))
     return stream_windows.latest_rows(spark, f"{root}/out", "word string, count bigint", ["word"])
+
+
+LINE_METRICS_SQL = r"""
+WITH t AS (SELECT len(list_filter(regexp_split_to_array(line, '[ \t\n\x0b\f\r]+'), lambda x: x <> '')) AS n FROM text_lines)
+SELECT count(*)::BIGINT AS lines, count_if(n = 0)::BIGINT AS blank_lines, coalesce(sum(n), 0)::BIGINT AS tokens,
+       count_if(n > 300)::BIGINT AS long_lines
+FROM t
+"""
+
+
+def stream_line_metrics(spark: SparkSession, base_dir: str, files_at_once: int = 200) -> DataFrame:
+    """Line totals of a stream that splits lines into tokens and writes them to a table.
+
+    The totals ride on the writing query: each micro-batch reports its own, and a listener
+    adds them up."""
+    session.configure(spark)
+    root = session.work_dir(spark, "stream_line_metrics")
+    name = f"line-metrics-{root.rsplit('/', 1)[-1]}"
+    tokens = (stream_table(spark, base_dir, "text_lines", "line string", files_at_once)
+              .select(ascii_tokens(F.col("line")).alias("_tokens")).observe("lines", *words.line_metrics()))
+    metrics = BatchMetrics(name, "lines")
+    spark.streams.addListener(metrics)
+    try:
+        query = (tokens.writeStream.queryName(name).format("parquet").option("path", f"{root}/tokens")
+                 .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+        metrics.wait()
+    finally:
+        spark.streams.removeListener(metrics)
+    columns = ["lines", "blank_lines", "tokens", "long_lines"]
+    totals = metrics.totals()
+    return spark.createDataFrame([[totals.get(c, 0) for c in columns]], ", ".join(f"{c} bigint" for c in columns))

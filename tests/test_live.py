@@ -1,4 +1,6 @@
 from flowtable.plans import live, windows
+from flowtable.streaming.metrics import BatchMetrics
+from flowtable.tables import read_table
 from tests.conftest import SF, assert_same_rows, rows_of_spark
 
 
@@ -30,3 +32,16 @@ def test_stream_late_classification_equals_batch_for_ordered_arrival(spark, orac
 def test_stream_sql_over_a_view_equals_batch(spark, oracle):
     from flowtable.plans import streams
     assert_same_rows(live.stream_sql_word_count(spark, SF), oracle, streams.TOTALS_SQL)
+
+
+def test_line_metrics_add_up_over_micro_batches(spark, oracle, scratch):
+    assert_same_rows(live.stream_line_metrics(spark, SF), oracle, live.LINE_METRICS_SQL)
+    read_table(spark, SF, "text_lines").repartition(5).write.parquet(f"{scratch}/metrics/text_lines.parquet")
+    assert_same_rows(live.stream_line_metrics(spark, f"{scratch}/metrics", files_at_once=2), oracle, live.LINE_METRICS_SQL)
+
+
+def test_repeated_micro_batches_count_once():
+    metrics = BatchMetrics("query", "lines")
+    for batch, lines in [(0, 5), (1, 7), (1, 7), (2, None), (3, 1)]:
+        metrics.add(batch, {"lines": lines})
+    assert metrics.totals() == {"lines": 13} and metrics.batches == 4
