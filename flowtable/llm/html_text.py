@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides each block by
 where it stands, its length, its share of link text and its share of function words; short
-blocks without a clear sign stay open.  The second pass gives those the label of the
+blocks without a clear sign stay open.  An article tag only counts as a sign if it holds most
+of the page's prose, and function words only if the page is in a language that has them.  The second pass gives those the label of the
 nearest decided neighbours.
 """
 
@@ -41,6 +42,7 @@ FUNCTION_WORDS = frozenset("""the of and to in a is that it for on was with as b
 
 LONG_BLOCK, SHORT_BLOCK = 25, 8  # words
 MOST_LINKED, LEAST_FUNCTION_WORDS = 0.5, 0.15  # shares
+KNOWN_LANGUAGE = 0.05  # share of function words in a page's prose from which on they tell blocks apart
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+>|[^>]*(?:>|\Z))|[!?/][^>]*(?:>|\Z))""", re.S)
@@ -106,10 +108,21 @@ def page_blocks(html: str) -> Iterator[tuple[str, float, str, str]]:
     yield from block()
 
 
+def _function_words(words: list[str]) -> int:
+    return sum(w.strip(".,;:!?").lower() in FUNCTION_WORDS for w in words)
+
+
 def main_text(html: str) -> str:
     """The blocks of the page's main text, in page order, one to a line."""
     blocks = list(page_blocks(html))
-    has_article = any(place == "article" for _, _, place, _ in blocks)
+    prose = [(place, text.split()) for text, linked, place, _ in blocks if place != "aside" and linked <= MOST_LINKED]
+    prose = [(place, words) for place, words in prose if len(words) >= SHORT_BLOCK]
+    inside, outside = (sum(len(words) for place, words in prose if place == p) for p in ("article", ""))
+    has_article = any(place == "article" for _, _, place, _ in blocks) and inside >= outside
+    known_language = True
+    if not has_article:
+        blocks = [(text, linked, place if place == "aside" else "", tag) for text, linked, place, tag in blocks]
+        known_language = sum(_function_words(words) for _, words in prose) >= KNOWN_LANGUAGE * (inside + outside)
     labels: list[bool | None] = []
     for text, linked, place, tag in blocks:
         words = text.split()
@@ -121,9 +134,11 @@ def main_text(html: str) -> str:
             labels.append(True)
         elif len(words) < SHORT_BLOCK or place == "article":
             labels.append(None)
-        else:
-            common = sum(w.strip(".,;:!?").lower() in FUNCTION_WORDS for w in words) / len(words)
+        elif known_language:
+            common = _function_words(words) / len(words)
             labels.append(True if common >= LEAST_FUNCTION_WORDS else None if len(words) < LONG_BLOCK else False)
+        else:
+            labels.append(True if len(words) >= LONG_BLOCK else None)
     # Open blocks take the label of the nearest decided one before them, headlines that of the
     # one after, or else of the other neighbour.  In an article they are text.
     kept, before = [], None

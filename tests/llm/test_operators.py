@@ -178,6 +178,16 @@ def test_main_text_rules(spark):
     assert [(r["text"], r["n_chars"]) for r in rows[:4]] == [("", 0), ("", 0), ("", 0), ("x", 1)]
 
 
+def test_main_text_beside_a_small_article_and_in_other_languages():
+    story = "It was the longest of the rivers that we have in this part of the world, and it is named for the stones in it."
+    teaser = "<article><h3><a href=x>Next</a></h3><p>More of this.</p></article>"
+    page = f"<div><a href=a>Home</a></div><div><h1>Rivers</h1><p>{story}</p><p>{story}</p></div>{teaser}<footer>Terms</footer>"
+    assert main_text(page).startswith(f"Rivers\n{story}\n{story}")
+    russian = " ".join(["Река берёт начало в горах и течёт на север через всю страну"] * 4)
+    page = f"<ul><li><a href=a>Главная</a><li><a href=b>Новости</a></ul><h1>Река</h1><p>{russian}.</p><div class=footer>Все права</div>"
+    assert main_text(page) == f"Река\n{russian}."
+
+
 def test_archives_keep_every_capture(spark):
     long, other = "é\r\n\r\nWARC/1.1\r\n" * 100_000, "y" * 1000
     rows = [(1, "http://a.b/x", long), (2, None, long), (9, "http://a.b/x", long), (3, "bad\r\nurl", "short"), (4, "http://c.b", "short"),
