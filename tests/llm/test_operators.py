@@ -113,10 +113,11 @@ def test_benchmark_matches_match_a_scan(spark):
     items = [prose(rng, n) for n in (40, 12, 10, 4, 1)] + ["", None]
     texts = [None, "", "Zebra", *(prose(rng, 60) for _ in range(20))]
     texts += [f"{prose(rng, 9)} start {i.upper()}! {prose(rng, 9)}" for i in items if i] + [items[0][20:160]]
+    texts.append(" ".join(items[0].split()[5:20] + items[0].split()[10:40]))  # neighbouring hits of two passages
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     want = []
     for t in texts:
-        words, hits, found = split(t), set(), set()
+        words, hits, found, longest = split(t), set(), set(), []
         for i, item in enumerate(map(split, items)):
             size = min(10, len(item))
             windows = {tuple(item[k:k + size]) for k in range(len(item) - size + 1)} if size else set()
@@ -124,25 +125,37 @@ def test_benchmark_matches_match_a_scan(spark):
                 if tuple(words[k:k + size]) in windows:
                     hits.update(range(k, k + size))
                     found.add(str(i))
-        want.append((len(words), sorted(hits), sorted(found)))
+                    for at in range(len(item) - size + 1):
+                        same = sum(1 for _ in itertools.takewhile(lambda ab: ab[0] == ab[1], zip(words[k:], item[at:])))
+                        longest += [(-same, k, str(i), at)] if same >= size else []
+        best = min(longest, default=None)
+        want.append((len(words), sorted(hits), sorted(found), best and (best[1], -best[0], *best[2:])))
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     docs = docs_of(spark, texts)
     for block in (20000, 2):
         got = benchmark_matches(docs, bench, block_items=block).orderBy("id").collect()
-        assert [(r["n_words"], r["hits"], r["items"]) for r in got] == want
+        assert [(r["n_words"], r["hits"], r["items"], r["longest"] and tuple(r["longest"])) for r in got] == want
     clean = without_benchmark(docs, bench)
     assert clean.columns == docs.columns
     assert [r["text"] for r in clean.orderBy("doc_id").collect()] == [t for t, w in zip(texts, want) if not w[1]]
     assert benchmark_matches(docs, bench.limit(0)).where("size(hits) > 0").count() == 0
 
 
+def test_many_items_that_share_a_passage(spark):
+    """Places and items are never listed in pairs: here, these would be 40 million."""
+    opening = " ".join(f"w{i}" for i in range(15))
+    items = spark.createDataFrame([(i, f"{opening} own{i}") for i in range(8000)], "item_id long, text string")
+    row = benchmark_matches(docs_of(spark, [f"{opening} own77 " + f"{opening} " * 1000]), items).first()
+    assert len(row["hits"]) == 15016 and len(row["items"]) == 8000 and tuple(row["longest"]) == (0, 16, "77", 0)
+
+
 def test_benchmark_items_without_an_id_match(spark):
     text = "one two three four five six seven eight nine ten"
     items = spark.createDataFrame([(None, text), ("a", None)], "item_id string, text string")
-    docs = docs_of(spark, [f"so {text} so", "other words"])
+    docs = docs_of(spark, [f"so {text} so", "other words"]).withColumns({"_": F.lit(1), "row": F.lit(2), "a.b": F.lit(3)})
     got = {r["id"]: (r["hits"], r["items"]) for r in benchmark_matches(docs, items).collect()}
     assert got == {0: (list(range(1, 11)), []), 1: ([], [])}
-    assert [r["doc_id"] for r in without_benchmark(docs, items).collect()] == [1]
+    assert [tuple(r) for r in without_benchmark(docs, items).collect()] == [(1, "other words", 0.5, 1, 2, 3)]
 
 
 def test_tokens_match_the_public_library(spark):
