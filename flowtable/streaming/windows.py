@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from flowtable.functions.time import ms_to_ts
 from flowtable.sinks import epochs
 
+#: Length of a stretch of time in an interval join's keys, in spans of its interval: wide enough
+#: that few rows touch two.
+STRETCH_SPANS = 8
+
 
 def with_event_time(stream: DataFrame, ms_col: str, delay: str, ts_col: str = "_event_ts") -> DataFrame:
     """Add an event-time column from epoch ms and a watermark of ``delay`` on it."""
@@ -57,13 +61,22 @@ def interval_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: s
 
     ``left_ts`` and ``right_ts`` are instant columns that already carry watermarks; the
     watermarks bound how long each side's rows are kept in the join state.
+
+    A stream join compares each new row with all kept rows of its key, so the keys also hold a
+    stretch of time: right rows lie in one, left rows in every one that their interval touches.
     """
-    lt = left.where(F.col(key).isNotNull()).withColumnRenamed(left_ts, "_lts")
-    rt = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_rkey").withColumnRenamed(right_ts, "_rts")
-    cond = ((F.col(key) == F.col("_rkey"))
+    if lower_ms > upper_ms:
+        raise ValueError("lower bound exceeds upper bound")
+    width = STRETCH_SPANS * max(1, upper_ms - lower_ms)
+    stretch = lambda ts, shift_ms: F.floor((F.unix_millis(ts) + F.lit(int(shift_ms))) / F.lit(width)).cast("long")
+    lt = left.where(F.col(key).isNotNull()).withColumnRenamed(left_ts, "_lts").withColumn(
+        "_lstretch", F.explode(F.sequence(stretch("_lts", lower_ms), stretch("_lts", upper_ms))))
+    rt = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_rkey").withColumnRenamed(
+        right_ts, "_rts").withColumn("_rstretch", stretch("_rts", 0))
+    cond = ((F.col(key) == F.col("_rkey")) & (F.col("_lstretch") == F.col("_rstretch"))
             & (F.col("_rts") >= F.col("_lts") + F.expr(f"INTERVAL {int(lower_ms)} MILLISECONDS"))
             & (F.col("_rts") <= F.col("_lts") + F.expr(f"INTERVAL {int(upper_ms)} MILLISECONDS")))
-    return lt.join(rt, cond, "inner").drop("_rkey", "_lts", "_rts")
+    return lt.join(rt, cond, "inner").drop("_rkey", "_lts", "_rts", "_lstretch", "_rstretch")
 
 
 def start_epoch_sink(result: DataFrame, root: str, checkpoint: str, mode: str):

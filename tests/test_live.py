@@ -1,4 +1,7 @@
+import re
+
 from flowtable.plans import live, windows
+from flowtable.streaming import windows as stream_windows
 from flowtable.streaming.metrics import BatchMetrics
 from flowtable.tables import read_table
 from tests.conftest import SF, assert_same_rows, rows_of_spark
@@ -45,3 +48,15 @@ def test_repeated_micro_batches_count_once():
     for batch, lines in [(0, 5), (1, 7), (1, 7), (2, None), (3, 1)]:
         metrics.add(batch, {"lines": lines})
     assert metrics.totals() == {"lines": 13} and metrics.batches == 4
+
+
+def test_interval_join_keys_hold_time(spark):
+    """A busy key's rows meet only rows of about their own time, and no pair is lost or doubled."""
+    rows = spark.range(400).selectExpr("'a' AS k", "id", "timestamp_millis((id - 200) * 701) AS ts")
+    others = spark.range(400).selectExpr("'a' AS k", "id AS other", "timestamp_millis((id - 200) * 500) AS ts2")
+    pairs = stream_windows.interval_join_stream(rows, others, "k", "ts", "ts2", -2000, 1000)
+    want = sorted((a, b) for a in range(400) for b in range(400)
+                  if -2000 <= (b - 200) * 500 - (a - 200) * 701 <= 1000)
+    assert sorted((r["id"], r["other"]) for r in pairs.collect()) == want
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*_lstretch#\d+L? = _rstretch", plan)
