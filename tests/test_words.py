@@ -3,6 +3,7 @@ from collections import Counter
 
 from flowtable.plans import words as plan
 from flowtable.operators import words
+from flowtable.streaming import wordcount
 from tests.conftest import SF, assert_same_rows, rows_of_spark
 
 
@@ -54,3 +55,17 @@ def test_case_copies_digits_count_twice(spark):
     lines = spark.createDataFrame([("7 Ab",)], "line string")
     got = dict(rows_of_spark(words.case_copies_count(lines)))
     assert got == {"7": 2, "AB": 1, "ab": 1}
+
+
+def test_running_totals_are_carried_forward_after_the_last_shuffle(spark, monkeypatch):
+    """Totals reach every later batch id, across blocks of ids, and only compact rows are joined."""
+    monkeypatch.setattr(wordcount, "BLOCK_IDS", 3)
+    ids = [2, 3, 5, 8, 13, 21, 34, 55, 89, 144]
+    changes = [(2, "a", 1), (21, "a", 4), (3, "b", 2), (5, "b", 3), (144, "c", 1)]
+    out = wordcount.expand_over_batches(spark.createDataFrame(changes, wordcount.CHANGES_SCHEMA),
+                                        spark.createDataFrame([(i,) for i in ids + ids], "batch_id bigint"))
+    want = [(i, w, max(n for b, v, n in changes if v == w and b <= i)) for w in "abc" for i in ids
+            if any(v == w and b <= i for b, v, _ in changes)]
+    assert sorted(map(tuple, out.collect())) == sorted(want)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
