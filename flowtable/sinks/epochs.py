@@ -50,7 +50,9 @@ def write_epoch(df: DataFrame, root: str, epoch: int, partition_by: str | None =
         return False
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        # Tasks move their own folders into place, not the driver one after another.  Readers
+        # see none of them before the attempt is complete.
+        writer = writer.partitionBy(partition_by).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     writer.parquet(f"{root}/epoch={epoch:010d}/attempt={uuid.uuid4().hex}")
     return True
 

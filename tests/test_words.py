@@ -69,3 +69,13 @@ def test_running_totals_are_carried_forward_after_the_last_shuffle(spark, monkey
     assert sorted(map(tuple, out.collect())) == sorted(want)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Join")
+
+
+def test_folders_of_logical_batches_are_written_by_several_tasks(spark, tmp_path):
+    records = spark.range(60).selectExpr("'one two' AS payload", "timestamp_seconds(id * 5) AS log_ts")
+    records.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/in")
+    wordcount.start_per_batch_counts(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    files = list((tmp_path / "out").rglob("batch_id=*/part-*.parquet"))
+    assert len(files) == len({f.parent for f in files}) == 60
+    assert len({f.name.split("-")[1] for f in files}) > 1
