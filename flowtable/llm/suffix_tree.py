@@ -59,11 +59,11 @@ def run_ends(tokens: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(whole)
 
 
-def _count_words(tokens: np.ndarray) -> tuple[np.ndarray]:
+def _find_words(tokens: np.ndarray) -> tuple[np.ndarray]:
     return tokens[1:],
 
 
-def _count_runs(size: int, table, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find_runs(size: int, table, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Context and suffix of each run of ``size`` tokens whose context and suffix are frequent."""
     parts = tokens
     for _ in range(size - 2):
@@ -74,24 +74,42 @@ def _count_runs(size: int, table, tokens: np.ndarray) -> tuple[np.ndarray, np.nd
     return parts[at - 1], parts[at]
 
 
-def _count(texts: DataFrame, runs_of, names: list[str], limit: int = 2 << 20) -> DataFrame:
-    """How often each run that ``runs_of`` finds occurs; runs are added up once per ``limit``
-    of them before they are sent on."""
+def _add_up(words: np.ndarray) -> pa.RecordBatch:
+    words, n = np.unique(words, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["key", "n"])
+
+
+def group_runs(busy: np.ndarray, context: np.ndarray, suffix: np.ndarray) -> pa.RecordBatch:
+    """One row for each context, with its different suffixes and how often each occurs.
+
+    A context is so sent once, not with each of its suffixes.  Those in ``busy`` have up to 64
+    rows, told apart by ``part``, which depends on the suffix alone.
+    """
+    order = np.lexsort((suffix, context))
+    context, suffix = context[order], suffix[order]
+    first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (suffix[1:] != suffix[:-1]))[:len(order)])
+    n = np.diff(first, append=len(order))
+    context, suffix = context[first], suffix[first]
+    part = np.where(np.isin(context, busy), suffix >> np.uint64(58), np.uint64(0)).astype(np.int32)
+    rows = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (part[1:] != part[:-1]))[:len(n)])
+    ends = pa.array(np.append(rows, len(n)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(context[rows].view(np.int64)), pa.array(part[rows]), pa.ListArray.from_arrays(ends, pa.array(suffix.view(np.int64))),
+         pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int32)))], ["context", "part", "suffix", "n"])
+
+
+def _found(texts: DataFrame, find, merge, schema: str, limit: int = 2 << 20) -> DataFrame:
+    """What ``find`` finds in the texts, put together by ``merge`` once per ``limit`` finds."""
     def flush(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        columns = [np.concatenate(c) for c in zip(*held)]
-        if len(columns) == 1:
-            columns[0], n = np.unique(columns[0], return_counts=True)
-        else:
-            _, first, n = np.unique(_joined(*columns), return_index=True, return_counts=True)
-            columns = [c[first] for c in columns]
-        for i in range(0, len(n), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(c[i:i + (1 << 16)]) for c in (*(c.view(np.int64) for c in columns), n)], [*names, "n"])
+        rows = merge(*(np.concatenate(c) for c in zip(*held)))
+        for i in range(0, len(rows), 1 << 16):
+            yield rows.slice(i, 1 << 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                held.append(runs_of(token_stream(data, offsets)[0]))
+                held.append(find(token_stream(data, offsets)[0]))
                 size += len(held[-1][0])
                 if size >= limit:
                     yield from flush(held)
@@ -99,8 +117,23 @@ def _count(texts: DataFrame, runs_of, names: list[str], limit: int = 2 << 20) ->
         if size:
             yield from flush(held)
 
-    schema = ", ".join(f"{name} long" for name in (*names, "n"))
-    return texts.mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, schema)
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    return _found(texts, _find_words, _add_up, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _count_runs(texts: DataFrame, size: int, shorter: DataFrame, tokens: int) -> DataFrame:
+    """How often each run of ``size`` tokens occurs whose context and suffix are in ``shorter``."""
+    spark = texts.sparkSession
+    table = spark.sparkContext.broadcast(_marks(shorter.select(F.col("key").alias("print"))))
+    # At most a thousand contexts can make up more than a thousandth of all tokens each.
+    busy = shorter.where(F.col("n") > tokens / 1000).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+    runs = _found(texts, functools.partial(_find_runs, size, table), functools.partial(group_runs, busy),
+                  "context long, part int, suffix array<long>, n array<int>")
+    return (runs.repartition("context", "part").selectExpr("context", "part", "inline(arrays_zip(suffix, n))")
+            .groupBy("context", "part", "suffix").agg(F.sum("n").alias("n")).drop("part"))
 
 
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +185,8 @@ class _Weights:
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.uint64(2 ** 64 - 1))
         self.base, self.weight = (np.append(top[c].to_numpy()[order], 0.0) for c in ("base", "weight"))
-        self.marks = _marks(entries.select(F.col("key").alias("print")))
+        # Each entry has two marks, from either half of its key, so that few other runs have both.
+        self.marks = _marks(entries.select(F.explode(F.expr("array(key, shiftleft(key, 32))")).alias("print")))
 
     def find(self, tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each place: whether its word is known, its base score and the weights of all runs
@@ -164,6 +198,7 @@ class _Weights:
                 keys = np.concatenate((keys[:1], _joined(keys[:-1], keys[1:])))
             at = run_ends(tokens, size)
             at = at[_marked(self.marks, keys[at])]
+            at = at[_marked(self.marks, keys[at] << np.uint64(32))]
             own = keys[at]
             entry = np.searchsorted(self.keys[:-1], own)
             here = self.keys[entry] == own
@@ -199,15 +234,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.col(text_column).alias("text"))
     training = texts.where("NOT held_out").select("text")
-    words = saved(_count(training, _count_words, ["key"]), "word-counts")
+    words = saved(_count_words(training), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = float(tokens + distinct + 1)
 
     level = words.where(F.col("n") >= least).withColumn("chance", (F.col("n") + 1) / F.lit(room))
     entries = [words.select("key", "n", F.log10((F.col("n") + 1) / F.lit(room)).alias("base"), F.lit(0.0).alias("weight"))]
     for size in range(2, depth + 2):
-        table = spark.sparkContext.broadcast(_marks(level.select(F.col("key").alias("print"))))
-        runs = _count(training, functools.partial(_count_runs, size, table), ["context", "suffix"]).where(F.col("n") >= least)
+        runs = _count_runs(training, size, level, tokens).where(F.col("n") >= least)
         states, level = _grow(runs.mapInArrow(_with_keys, "key long, context long, suffix long, n long"), level, divergence, prior)
         entries += [states.select(F.col("context").alias("key"), "n", F.lit(0.0).alias("base"), F.col("backoff").alias("weight")),
                     level.select("key", "n", F.lit(0.0).alias("base"), "weight")]

@@ -29,7 +29,7 @@ from flowtable.llm.near_duplicates import near_duplicate_groups, without_near_du
 from flowtable.llm.neighbours import hilbert_keys, nearest_neighbours
 from flowtable.llm.quality import fit_quality, score_quality
 from flowtable.llm.sharding import permuted, shuffle_into_shards
-from flowtable.llm.suffix_tree import score_texts
+from flowtable.llm.suffix_tree import group_runs, score_texts
 from flowtable.llm.tokens import count_tokens, encode_texts
 from flowtable.tables import read_table
 from tests.conftest import ODD, SF, SMALL
@@ -342,6 +342,18 @@ def test_suffix_tree_scores_match_their_definition(spark, at_hand):
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_each_context_is_sent_once_with_all_its_suffixes():
+    rng = np.random.default_rng(3)
+    context, suffix = rng.integers(0, 20, 5000).astype(np.uint64), rng.integers(0, 1 << 64, 50, np.uint64)[rng.integers(0, 50, 5000)]
+    rows = group_runs(np.array([7], np.uint64), context, suffix).to_pylist()
+    assert Counter(r["context"] for r in rows if r["context"] != 7) == dict.fromkeys(set(range(20)) - {7}, 1)
+    parts = [{s % (1 << 64) >> 58 for s in r["suffix"]} for r in rows if r["context"] == 7]
+    assert len(parts) > 20 and all(len(p) == 1 for p in parts)
+    got = {(r["context"], s % (1 << 64)): n for r in rows for s, n in zip(r["suffix"], r["n"], strict=True)}
+    assert got == Counter(zip(context.tolist(), suffix.tolist()))
+    assert len(group_runs(context[:0], context[:0], suffix[:0])) == 0
+
+
 def test_quality_of_documents_kept_from_training(spark):
     docs, labels = (read_table(spark, SF, t) for t in ("documents", "labels"))
     model = fit_quality(docs, labels.where("doc_id % 5 <> 0"))
