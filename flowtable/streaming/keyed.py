stream_login_monitor: follow each user's logins with plain lists

Symptom: The login monitor spends nearly all of its CPU time in Python, most of it on users with only a few logins in a micro-batch.
Evidence: At 320,000 logins Python took 27,600 CPU seconds per input GB, the JVM 1,014 and GC 47; joining, sorting and filtering a pandas table for each user took about 1.5 ms, whatever its size.
Fix: One pass over the user's sorted logins now drops copies, compares addresses and keeps the history; pandas only builds the output. State and results are as before.
Effect: at 1 GB of input CPU 2773 -> 2306 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 14681 -> 10560 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.32 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2935 -> 2176 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -14,6 +14,7 @@ column.  The others drop the state of what they have emitted.  ``append`` starts
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -58,24 +59,27 @@ def count_trigger_panes(events: DataFrame, evict: Column, n: int = 5) -> DataFra
 
 
 def _watch_logins(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Most users have a few logins in a micro-batch, for which plain lists take a third of the
+    time that pandas needs to join, sort and filter its tables."""
     count, last_id, last, used = state.get if state.exists else (0, None, None, [])
     used = list(used)
-    rows = pd.concat(frames).drop_duplicates("login_id").sort_values("login_id")
-    if last_id is not None:
-        rows = rows[rows["login_id"] > last_id]
-    if rows.empty:
-        return
-    status, addresses = [], []
-    for seen, (address, folded) in enumerate(zip(rows["address"], rows["folded"]), start=count):
-        status.append("ok" if seen == 0 or folded == last else "error")
-        last = folded
+    rows = (row for frame in frames for row in zip(*(frame[c].tolist() for c in ("login_id", "address", "folded"))))
+    ids, status, addresses = [], [], []
+    for login_id, address, folded in sorted(rows, key=itemgetter(0)):
+        if last_id is not None and login_id <= last_id:
+            continue  # a copy
+        status.append("ok" if last_id is None or folded == last else "error")
+        last_id, last = login_id, folded
         if address is not None and used[:1] != [address]:
             used = [address] + [a for a in used if a != address]
+        ids.append(login_id)
         addresses.append(used)
-    state.update((count + len(rows), int(rows["login_id"].iloc[-1]), last, used))
+    if not ids:
+        return
+    state.update((count + len(ids), last_id, last, used))
     yield pd.DataFrame({
-        "login_id": rows["login_id"].to_numpy(), "user_id": key[0], "name": key[1],
-        "login_count": np.arange(count + 1, count + len(rows) + 1), "status": status, "addresses": addresses})
+        "login_id": ids, "user_id": key[0], "name": key[1],
+        "login_count": range(count + 1, count + len(ids) + 1), "status": status, "addresses": addresses})
 
 
 def login_monitor(logins: DataFrame) -> DataFrame:

@@ -39,6 +39,16 @@ def test_login_monitor_keeps_state_over_a_stop(spark, scratch):
     assert got[3].addresses == ["Rome", "OSLO", "Oslo"]
 
 
+def test_login_monitor_sorts_a_batch_and_takes_the_first_of_copies(spark, scratch):
+    rows = [(4, "u", None, "Rome"), (2, "u", None, None), (4, "u", None, "Oslo"), (1, "u", None, None), (3, "v", "n", "Oslo")]
+    only_copies = [(2, "u", None, "Bern"), (4, "u", None, "Rome")]
+    got = run(spark, scratch, [rows, only_copies, [(9, "u", None, "ROME")]], "login_id bigint, user_id string, name string, address string",
+              keyed.login_monitor).orderBy("login_id").collect()
+    assert list(map(tuple, got)) == [
+        (1, "u", None, 1, "ok", []), (2, "u", None, 2, "ok", []), (3, "v", "n", 1, "ok", ["Oslo"]),
+        (4, "u", None, 3, "error", ["Rome"]), (9, "u", None, 4, "ok", ["ROME", "Rome"])]
+
+
 def test_windows_close_with_the_watermark_and_drop_late_rows(spark, scratch):
     rows = [("a", 1000), ("a", 7000)]
     later = [("a", 100_000)]
