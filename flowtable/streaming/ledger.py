@@ -13,7 +13,9 @@ any of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import attrgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,17 +75,20 @@ class _StatusReports(StatefulProcessor):
         return ((hour, key[0], 0, total, last_seen, last_val) for hour in range(reported + HOUR_MS, upto + 1, HOUR_MS))
 
     def _frame(self, reports: list[tuple]) -> pd.DataFrame:
-        frame = pd.DataFrame(reports, columns=["report_ts", "ev_key", "hour_events", "total_events", "last_seen", "last_val"])
-        frame["report_ts"] = pd.to_datetime(frame["report_ts"], unit="ms")
-        frame["last_val"] = frame["last_val"].astype(float)
-        return frame
+        hours, keys, events, totals, last_seen, last_vals = zip(*reports)
+        return pd.DataFrame({
+            "report_ts": np.array(hours, "datetime64[ms]").astype("datetime64[ns]"), "ev_key": keys, "hour_events": events,
+            "total_events": totals, "last_seen": last_seen, "last_val": np.array(last_vals, float)})
 
     def _wait(self, reported: int) -> None:
         self.handle.registerTimer(reported + HOUR_MS)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         status, reports = self.status.get() if self.status.exists() else None, []
-        for hour in pd.concat(rows).sort_values("end_ms").itertuples():
+        if status is not None:
+            self.handle.deleteTimer(status[0] + HOUR_MS)
+        hours = (hour for frame in rows for hour in frame.itertuples(index=False))
+        for hour in sorted(hours, key=attrgetter("end_ms")):
             if status is not None:
                 reports += self._silent(key, status, hour.end_ms - HOUR_MS)
                 total, last_val = status[1], status[3]
@@ -92,16 +97,21 @@ class _StatusReports(StatefulProcessor):
             last_val = last_val if pd.isna(hour.last_val) else hour.last_val
             status = (hour.end_ms, total + hour.events, hour.last_seen, last_val)
             reports.append((hour.end_ms, key[0], hour.events, *status[1:]))
-        self.status.update(status)
-        self._wait(status[0])
+        # Silent hours that are over already join this frame; a timer would add one for them.
+        reports += self._silent(key, status, self._over(timerValues))
+        self.status.update((reports[-1][0], *status[1:]))
+        self._wait(reports[-1][0])
         yield self._frame(reports)
 
+    def _over(self, timerValues) -> int:
+        """The end of the last hour that event time has passed."""
+        return timerValues.getCurrentWatermarkInMs() // HOUR_MS * HOUR_MS
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         status, due = self.status.get(), expiredTimerInfo.getExpiryTimeInMs()
         if status[0] >= due:
             return  # reported along with later rows
-        over = timerValues.getCurrentWatermarkInMs() // HOUR_MS * HOUR_MS
-        reports = list(self._silent(key, status, max(due, over)))
+        reports = list(self._silent(key, status, max(due, self._over(timerValues))))
         self.status.update((reports[-1][0], *status[1:]))
         self._wait(reports[-1][0])
         yield self._frame(reports)

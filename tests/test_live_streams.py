@@ -6,6 +6,9 @@ Each portion of rows arrives in a micro-batch of its own, with a stop of the str
 import os
 import uuid
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
+
+import pandas as pd
 
 from flowtable.streaming import gate, ledger, loads
 
@@ -59,6 +62,20 @@ def test_reports_name_silent_keys_every_hour(spark, scratch):
         (at(4 * HOUR), "a", 1, 3, at(3 * HOUR + 1), 9.0), (at(4 * HOUR), "b", 0, 1, at(10), None)]
 
 
+def test_a_key_with_events_gets_one_frame_and_keeps_one_timer():
+    state, timers = Mock(), set()
+    handle = Mock(registerTimer=timers.add, deleteTimer=timers.discard, getValueState=lambda *_: state)
+    state.update = lambda value: state.configure_mock(**{"get.return_value": value, "exists.return_value": True})
+    state.exists.return_value = False
+    reports = ledger._StatusReports()
+    reports.init(handle)
+    for end, over in ((1, 3), (5, 6)):
+        rows = pd.DataFrame({"end_ms": [end * HOUR], "events": [2], "last_seen": [at(0)], "last_val": [None]})
+        frames = list(reports.handleInputRows(("a",), iter([rows]), Mock(getCurrentWatermarkInMs=lambda: over * HOUR + 5)))
+        assert len(frames) == 1 and timers == {(over + 1) * HOUR}
+    assert list(frames[0]["hour_events"]) == [0, 2, 0] and list(frames[0]["total_events"]) == [2, 4, 4]
+
+
 def test_a_late_row_joins_two_visits(spark, scratch):
     logins = [[(1, "u", START + 101_000)], [(2, "v", START + 101_500)], [(9, "end", START + HOUR)], [(9, "end", START + 2 * HOUR)]]
     orders = [[order(1, 99_000), order(2, 103_000), order(2, 103_000), order(3, 105_001, None, None, 1)], [order(4, 102_900, user=None)],
